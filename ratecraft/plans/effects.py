@@ -134,6 +134,9 @@ class AdditiveModels:
             models = {m: m for m in self.paths}
         elif not isinstance(models, Mapping):
             models = {m: m for m in models}
+        clash = [out for out in models.values() if out in df.columns]
+        if clash:
+            raise ValueError(f"prediction columns {clash} already exist in the input")
         widened, cols = self.attach(df, list(models))
         effect_cols = sorted({c for cs in cols.values() for c in cs})
         preds = [
