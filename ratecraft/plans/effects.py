@@ -181,11 +181,13 @@ def fit_additive(
 ) -> AdditiveModels:
     """Fit every model in ``models`` (name -> ordered stages) on the usable rows of ``train``.
 
-    Fitting is eager, level by level: the one-row statistics (mu, the usable
-    count, each penalised stage's median support) come back as single values,
-    and the training rows with their running effects, as well as each level's
-    effect tables, are checkpointed, so every level reads the compact result of
-    the previous one instead of replaying its plan.
+    Fitting is eager, level by level.  mu and the usable count come back as
+    single values; each effect table that a later level needs is written once
+    (``materialize``) and every later level joins the training rows with those
+    written tables,
+    so plans stay linear in the number of levels and no level replays the
+    aggregations of earlier ones.  Small tables are broadcast by adaptive
+    execution's size check; large ones join by shuffle.
     """
     rows = train.filter(is_usable_rating(label))
     key_cols = sorted({k for stages in models.values() for s in stages for k in s.keys})
@@ -224,30 +226,45 @@ def fit_additive(
 
     tables: list[_Table] = []
     max_depth = max((n.depth for n in nodes.values()), default=0)
-    if max_depth == 0:
-        return AdditiveModels(mu, n_train, nodes, tables, paths, key_types, stats)
+    base = rows.select(*key_cols, (F.col(label) - mu).alias("_r"))
+    # Written tables whose nodes have children, in level order.
+    carried: list[_Table] = []
+
+    def path_of(node: _Node) -> list[_Node]:
+        out = []
+        cur_node: _Node | None = node
+        while cur_node is not None:
+            out.append(cur_node)
+            cur_node = nodes[cur_node.parent] if cur_node.parent is not None else None
+        return out[::-1]
 
-    cur = materialize(rows.select(*key_cols, (F.col(label) - mu).alias("_r")))
     for depth in range(1, max_depth + 1):
         level = [n for n in nodes.values() if n.depth == depth]
+        # Training rows with the running effect of every parent of this level.
+        cur = base
+        for t in carried:
+            cols = [nodes[i].column for i in t.nodes if nodes[i].children]
+            cur = left_join_null_safe(cur, t.df.select(*t.keys, *cols), t.keys)
+        parents = sorted({n.parent for n in level if n.parent is not None})
+        for p in parents:
+            terms = [F.coalesce(F.col(a.column), F.lit(0.0)) for a in path_of(nodes[p])]
+            cur = cur.withColumn(cum(p), reduce(lambda a, b: a + b, terms))
+
         groups: dict[tuple[str, ...], list[_Node]] = {}
         for n in level:
             groups.setdefault(n.stage.keys, []).append(n)
-        level_tables = []
         for keys, members in groups.items():
             def residual(n: _Node) -> Column:
                 c = cum(n.parent)
                 return F.col("_r") if c is None else F.col("_r") - F.col(c)
 
-            agg = materialize(
-                cur.groupBy(*keys).agg(
-                    F.count(F.lit(1)).alias("n"),
-                    *[F.avg(residual(n)).alias(f"_raw_{n.ident}") for n in members],
-                )
+            agg = cur.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n"),
+                *[F.avg(residual(n)).alias(f"_raw_{n.ident}") for n in members],
             )
             median = None
             if any(n.stage.penalty is not None for n in members):
-                median = F.lit(agg.select(F.percentile(F.col("n").cast("double"), 0.5)).first()[0])
+                median = agg.select(F.percentile(F.col("n").cast("double"), 0.5)).scalar()
 
             def effect(n: _Node) -> Column:
                 e = F.col(f"_raw_{n.ident}")
@@ -257,24 +274,14 @@ def fit_additive(
                     e = e * F.when(F.col("n") < median, F.lit(float(n.stage.penalty))).otherwise(F.lit(1.0))
                 return e.alias(n.column)
 
-            table = agg.select(*keys, "n", *[effect(n) for n in members])
-            level_tables.append(_Table(keys, table, [n.ident for n in members]))
-        tables.extend(level_tables)
-
-        # Carry the cumulative effect of every node that has children to the next level.
-        if depth < max_depth:
-            parents_done = {cum(n.parent) for n in level if n.parent is not None}
-            for t in level_tables:
-                with_children = [nodes[i] for i in t.nodes if nodes[i].children]
-                if not with_children:
-                    continue
-                cur = left_join_null_safe(cur, t.df.select(*t.keys, *[n.column for n in with_children]), t.keys)
-                for n in with_children:
-                    base = F.coalesce(F.col(n.column), F.lit(0.0))
-                    c = cum(n.parent)
-                    cur = cur.withColumn(cum(n.ident), base if c is None else F.col(c) + base)
-                cur = cur.drop(*[n.column for n in with_children])
-            cur = materialize(cur.drop(*[c for c in parents_done if c]))
+            fitted = agg.select(*keys, "n", *[effect(n) for n in members])
+            has_children = any(n.children for n in members)
+            # A table that later levels join is written once; a leaf table is
+            # only read by predictions and stays a lazy aggregate.
+            table = _Table(keys, materialize(fitted) if has_children else fitted, [n.ident for n in members])
+            tables.append(table)
+            if has_children:
+                carried.append(table)
 
     return AdditiveModels(mu, n_train, nodes, tables, paths, key_types, stats)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and return it with its lineage cut.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and return it read back.
 
     Used between the steps of multi-step fits, so that later steps neither
     recompute nor re-plan earlier ones, and a lost executor costs a re-read of
-    the checkpoint instead of a replay of every earlier shuffle.
+    the written table instead of a replay of every earlier shuffle.  Parquet
+    keeps the copy columnar, so later steps read only the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = checkpoint_dir(spark).rstrip("/") + f"/ratecraft-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
