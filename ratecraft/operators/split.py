@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import is_usable_rating
 from ratecraft.operators.ranking import global_row_number
+from ratecraft.operators.spread import spread
 from ratecraft.sources.store import materialize
 
 # Number of leading hex digits of the hash that form a bucket (16**5 buckets).
@@ -86,7 +87,7 @@ def stratified_split(
     Each stratum draws exactly ceil(p * size) rows: those first in the order
     (salted hash, key).  The draw depends only on the seed and the keys.
     """
-    rows = df.filter(is_usable_rating(label))
+    rows = spread(df.filter(is_usable_rating(label)))
     breaks = stratum_breaks(rows, label)
     h = salted_hash(key, seed)
     keyed = rows.select(
