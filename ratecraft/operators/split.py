@@ -7,8 +7,8 @@
   put all rows into at most four tasks, so instead rows are bucketed by the
   first hex digits of the hash, the buckets of each stratum are counted (a
   table bounded by strata x buckets, independent of the data size), and only
-  the rows of the single bucket where a stratum's quota ends are ranked
-  exactly.
+  the rows of the single bucket where a stratum's quota ends, refined until
+  it is small, are ranked exactly.
 * ``equalize_split``: cuts the test half to the size of the training half by
   dropping its highest row ids.
 """
@@ -25,8 +25,12 @@ from ratecraft.operators.ranking import global_row_number
 from ratecraft.operators.spread import spread
 from ratecraft.sources.store import materialize
 
-# Number of leading hex digits of the hash that form a bucket (16**5 buckets).
+# Number of leading hex digits of the hash that form a bucket (16**5 buckets),
+# and that each refinement of a boundary bucket adds.
 BUCKET_HEX_DIGITS = 5
+# Largest number of rows per stratum that the final ranking window may hold.
+EDGE_LIMIT = 1_000_000
+CUT_SCHEMA = "stratum int, _cut_prefix string, _cut_before bigint, _need bigint, _edge bigint"
 # Quantiles whose distinct values are the stratum breaks.
 STRATUM_QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # At most len(STRATUM_QUANTILES) - 1 strata.
@@ -75,6 +79,34 @@ def _quota(p: float, total: Column) -> Column:
     return F.ceil(F.lit(Decimal(repr(float(p)))) * total).cast("bigint")
 
 
+def _cumulative_cut(counts: DataFrame, need: Column | None = None) -> DataFrame:
+    """Per stratum, the bucket in which its quota is reached, from per-bucket counts.
+
+    ``counts`` holds stratum, _prefix, _count and, when refining a bucket,
+    _base (rows of the stratum before that bucket) and _need.  The result has at
+    most one row per stratum: stratum, _cut_prefix, _cut_before, _need, _edge.
+    """
+    by_prefix = Window.partitionBy("stratum").orderBy("_prefix")
+    before = F.coalesce(F.sum("_count").over(by_prefix.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cols = [
+        "stratum",
+        "_prefix",
+        "_count",
+        (F.col("_base") + before).alias("_before") if "_base" in counts.columns else before.alias("_before"),
+        need.alias("_need") if need is not None else F.col("_need"),
+    ]
+    ranked = counts.select(*cols)
+    return ranked.filter(
+        (F.col("_before") < F.col("_need")) & (F.col("_before") + F.col("_count") >= F.col("_need"))
+    ).select(
+        "stratum",
+        F.col("_prefix").alias("_cut_prefix"),
+        F.col("_before").alias("_cut_before"),
+        "_need",
+        F.col("_count").alias("_edge"),
+    )
+
+
 def stratified_split(
     df: DataFrame,
     p: float = 0.5,
@@ -86,44 +118,54 @@ def stratified_split(
 
     Each stratum draws exactly ceil(p * size) rows: those first in the order
     (salted hash, key).  The draw depends only on the seed and the keys.
+
+    Rows are bucketed by the first hex digits of their hash; per stratum the
+    bucket counts (a table bounded by strata x buckets) locate the bucket in
+    which the quota is reached.  While that bucket holds more than EDGE_LIMIT
+    rows it is split again by the next digits, so the only window, which ranks
+    the rows of the final boundary bucket, never holds more than EDGE_LIMIT
+    rows per stratum at any data size.  Each step brings at most MAX_STRATA
+    rows to the driver.
     """
     rows = spread(df.filter(is_usable_rating(label)))
     breaks = stratum_breaks(rows, label)
-    h = salted_hash(key, seed)
     keyed = rows.select(
         "*",
         stratum_of(F.col(label), breaks).alias("stratum"),
-        h.alias("_h"),
-        F.conv(F.substring(h, 1, BUCKET_HEX_DIGITS), 16, 10).cast("bigint").alias("_bucket"),
+        salted_hash(key, seed).alias("_h"),
     )
 
-    counts = keyed.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_count"))
-    by_bucket = Window.partitionBy("stratum").orderBy("_bucket")
-    counts = counts.select(
-        "stratum",
-        "_bucket",
-        "_count",
-        F.coalesce(F.sum("_count").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        _quota(p, F.sum("_count").over(Window.partitionBy("stratum"))).alias("_need"),
-    )
-    # The bucket in which each stratum's quota is reached: at most one row per stratum.
-    cut = counts.filter((F.col("_before") < F.col("_need")) & (F.col("_before") + F.col("_count") >= F.col("_need"))).select(
-        "stratum",
-        F.col("_bucket").alias("_cut_bucket"),
-        F.col("_before").alias("_cut_before"),
-        "_need",
+    digits = BUCKET_HEX_DIGITS
+    counts = keyed.groupBy("stratum", F.substring("_h", 1, digits).alias("_prefix")).agg(
+        F.count(F.lit(1)).alias("_count")
     )
-    joined = keyed.join(F.broadcast(cut), "stratum", "left")
-    on_cut = F.coalesce(F.col("_bucket") == F.col("_cut_bucket"), F.lit(False))
+    totals = F.sum("_count").over(Window.partitionBy("stratum"))
+    cut_rows = _cumulative_cut(counts, _quota(p, totals)).collect()
+    while cut_rows and max(r["_edge"] for r in cut_rows) > EDGE_LIMIT and digits + BUCKET_HEX_DIGITS <= 32:
+        spark = df.sparkSession
+        cut = spark.createDataFrame(cut_rows, CUT_SCHEMA.format(digits=digits))
+        inside = keyed.join(F.broadcast(cut), "stratum").filter(F.substring("_h", 1, digits) == F.col("_cut_prefix"))
+        digits += BUCKET_HEX_DIGITS
+        finer = inside.groupBy("stratum", F.substring("_h", 1, digits).alias("_prefix")).agg(
+            F.count(F.lit(1)).alias("_count"), F.first("_cut_before").alias("_base"), F.first("_need").alias("_need")
+        )
+        cut_rows = _cumulative_cut(finer).collect()
+
+    spark = df.sparkSession
+    cut = spark.createDataFrame(cut_rows, CUT_SCHEMA.format(digits=digits))
+    # At most MAX_STRATA rows, so the broadcast is bounded.
+    joined = keyed.join(F.broadcast(cut.drop("_edge")), "stratum", "left")
+    prefix = F.substring("_h", 1, digits)
+    on_cut = F.coalesce(prefix == F.col("_cut_prefix"), F.lit(False))
 
-    settled = joined.filter(~on_cut).withColumn("is_test", F.coalesce(F.col("_bucket") < F.col("_cut_bucket"), F.lit(False)))
+    settled = joined.filter(~on_cut).withColumn("is_test", F.coalesce(prefix < F.col("_cut_prefix"), F.lit(False)))
     edge = (
         joined.filter(on_cut)
         .withColumn("_rn", F.row_number().over(Window.partitionBy("stratum").orderBy("_h", key)))
         .withColumn("is_test", F.col("_cut_before") + F.col("_rn") <= F.col("_need"))
         .drop("_rn")
     )
-    return settled.unionByName(edge).drop("_h", "_bucket", "_cut_bucket", "_cut_before", "_need")
+    return settled.unionByName(edge).drop("_h", "_cut_prefix", "_cut_before", "_need")
 
 
 def split_complement(split: DataFrame) -> DataFrame:
