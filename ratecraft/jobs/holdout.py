@@ -19,6 +19,7 @@ from ratecraft.plans.effects import (
     USER_PENALIZED,
     fit_additive,
 )
+from ratecraft.plans.evaluate import error_by_group, support_band
 from ratecraft.plans.evaluate import rmse as rmse_of
 from ratecraft.plans.recommend import recommend_top_movies as recommend
 
@@ -76,6 +77,34 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(rmse_of(model.predict(final(spark, data_dir), {"final": "prediction"})), "rmse")
 
 
+def final_error_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's held-out error per UTC rating year: n, mean residual and RMSE.
+
+    A model without a time stage is fitted once on all development years; a
+    mean residual that moves with the year shows the drift it leaves.
+    """
+    model = fit_additive(dev(spark, data_dir), {"final": FINAL_MODEL})
+    scored = model.predict(final(spark, data_dir), {"final": "prediction"})
+    out = error_by_group(scored, [rating_year("ts").alias("rating_year")]).orderBy("rating_year")
+    return rounded(out, "mean_residual", "rmse")
+
+
+def final_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's held-out error by how often the movie was rated in development.
+
+    support_band is the number of decimal digits of the movie's count of
+    usable development ratings (1 for 1-9, 2 for 10-99, ...), and 0 for a movie
+    never rated there, whose movie effect counts 0.  It shows how much of the
+    error comes from thinly rated movies, the ones the support penalty shrinks.
+    """
+    model = fit_additive(dev(spark, data_dir), {"final": FINAL_MODEL})
+    scored = model.predict(final(spark, data_dir), {"final": "prediction"})
+    support = model.effect_table("final", 1).select("movie_id", F.col("n").alias("_support"))
+    with_support = left_join_null_safe(scored, support, ["movie_id"])
+    out = error_by_group(with_support, [support_band("_support").alias("support_band")]).orderBy("support_band")
+    return rounded(out, "mean_residual", "rmse")
+
+
 def regularized_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model with the support penalty on users too, scored on the held-out ratings."""
     stages = (FINAL_MODEL[0], USER_PENALIZED, FINAL_MODEL[2])

@@ -61,6 +61,30 @@ def rmse(df: DataFrame, prediction: str = "prediction", label: str = "rating") -
     )
 
 
+def error_by_group(df: DataFrame, keys: Sequence[str | F.Column], prediction: str = "prediction",
+                   label: str = "rating") -> DataFrame:
+    """Per group of ``keys`` among the rows with a usable label: their number n,
+    the mean residual (label less prediction) and the RMSE.
+
+    Groups are few (years, support bands), and the aggregate combines partial
+    sums on the map side, so a group holding most rows costs no more than any
+    other.
+    """
+    residual = F.col(label) - F.col(prediction)
+    return df.filter(is_usable_rating(label)).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    )
+
+
+def support_band(n: str | F.Column) -> F.Column:
+    """The number of decimal digits of a rating count (1 for 1-9, 2 for 10-99, ...),
+    and 0 for a null count (a key never rated)."""
+    c = F.col(n) if isinstance(n, str) else n
+    return F.coalesce(F.length(c.cast("string")), F.lit(0)).cast("int")
+
+
 def _fan_out(one_row: DataFrame, items: Sequence[tuple[object, str]], value_type: str) -> DataFrame:
     """Turn one row of per-model RMSE columns into rows (key, rmse)."""
     pairs = F.array(*[F.struct(F.lit(k).cast(value_type).alias("key"), F.col(c).alias("rmse")) for k, c in items])

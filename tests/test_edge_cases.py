@@ -13,7 +13,7 @@ from ratecraft.operators import audit
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
 from ratecraft.operators.split import equalize_split, stratified_split
 from ratecraft.plans.effects import GENRES, fit_additive
-from ratecraft.plans.evaluate import rmse
+from ratecraft.plans.evaluate import error_by_group, rmse, support_band
 from ratecraft.plans.explore import releases_per_year
 from ratecraft.plans.regression import fit_least_squares
 
@@ -141,3 +141,17 @@ def test_predictions_are_not_clipped(spark):
     m = fit_additive(train, {"g": (GENRES,)})
     top = m.predict(train, {"g": "p"}).agg(F.max("p")).first()[0]
     assert top == pytest.approx(6.0) and not math.isnan(top)
+
+
+def test_error_by_group_skips_unusable_labels(spark):
+    df = spark.createDataFrame(
+        [("a", 4.0, 3.0), ("a", 2.0, 3.0), ("a", None, 3.0), ("b", float("nan"), 1.0), ("b", 5.0, 4.5), (None, 1.0, 2.0)],
+        "g string, rating double, prediction double",
+    )
+    got = {r["g"]: (r["n"], r["mean_residual"], r["rmse"]) for r in error_by_group(df, ["g"]).collect()}
+    assert got == {"a": (2, 0.0, 1.0), "b": (1, 0.5, 0.5), None: (1, -1.0, 1.0)}
+
+
+def test_support_band_counts_digits(spark):
+    df = spark.createDataFrame([(None,), (1,), (9,), (10,), (99,), (100,), (123456,)], "n bigint")
+    assert [r[0] for r in df.select(support_band("n")).collect()] == [0, 1, 1, 2, 2, 3, 6]
