@@ -25,9 +25,11 @@ from ratecraft.operators.ranking import global_row_number
 from ratecraft.operators.spread import spread
 from ratecraft.sources.store import materialize
 
-# Number of leading hex digits of the hash that form a bucket (16**5 buckets),
-# and that each refinement of a boundary bucket adds.
+# Largest number of leading hex digits of the hash that form a bucket (16**5
+# buckets), and the number that each refinement of a boundary bucket adds.
 BUCKET_HEX_DIGITS = 5
+# Rows per bucket aimed for when the bucket size is chosen from the row count.
+ROWS_PER_BUCKET = 1000
 # Largest number of rows per stratum that the final ranking window may hold.
 EDGE_LIMIT = 1_000_000
 CUT_SCHEMA = "stratum int, _cut_prefix string, _cut_before bigint, _need bigint, _edge bigint"
@@ -53,25 +55,39 @@ def holdout_split(df: DataFrame, fraction: float = 0.1, salt: str = "holdout", k
     return df.withColumn("is_validation", F.substring(salted_hash(key, salt), 1, 8) < F.lit(threshold))
 
 
-def stratum_breaks(df: DataFrame, label: str = "rating") -> Column:
-    """Scalar subquery: the inner breaks, i.e. the distinct 0/25/50/75/100% quantiles
-    (linear interpolation) without the lowest and highest."""
-    q = F.array_sort(F.array_distinct(F.percentile(F.col(label), STRATUM_QUANTILES)))
-    inner = F.filter(q, lambda b: (b > F.element_at(q, 1)) & (b < F.element_at(q, -1)))
-    return df.select(inner).scalar()
+def stratum_breaks(df: DataFrame, label: str = "rating") -> tuple[list[float], int]:
+    """The inner breaks, i.e. the distinct 0/25/50/75/100% quantiles (linear
+    interpolation) without the lowest and highest, and the number of rows.
+
+    One aggregate returns both as a single row, so later steps use them as
+    constants instead of recomputing a subquery in every job that reads the draw.
+    """
+    row = df.agg(
+        F.percentile(F.col(label), STRATUM_QUANTILES).alias("q"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    q = sorted(set(row["q"] or []))
+    inner = [b for b in q if q[0] < b < q[-1]] if q else []
+    return inner, int(row["n"])
 
 
-def stratum_of(label: Column, breaks: Column) -> Column:
+def stratum_of(label: Column, breaks: list[float]) -> Column:
     """Stratum j holds labels in (break j-1, break j]; the first also the lowest label.
 
-    ``breaks`` holds at most MAX_STRATA - 1 inner breaks, so the stratum is one
-    plus the number of those lying strictly below the label.
+    The stratum is one plus the number of inner breaks lying strictly below the label.
     """
-    below = [
-        F.coalesce(F.try_element_at(breaks, F.lit(j)) < label, F.lit(False)).cast("int")
-        for j in range(1, MAX_STRATA)
-    ]
-    return (F.lit(1) + sum(below[1:], below[0])).cast("int")
+    below = [F.coalesce(F.lit(float(b)) < label, F.lit(False)).cast("int") for b in breaks]
+    return (F.lit(1) + sum(below, F.lit(0))).cast("int")
+
+
+def bucket_digits(n_rows: int) -> int:
+    """Leading hex digits of the hash per bucket: enough for about ROWS_PER_BUCKET
+    rows per bucket, at most BUCKET_HEX_DIGITS, so the bucket-count table stays
+    far smaller than the rows at any size."""
+    digits = 1
+    while digits < BUCKET_HEX_DIGITS and 16**digits * ROWS_PER_BUCKET < n_rows:
+        digits += 1
+    return digits
 
 
 def _quota(p: float, total: Column) -> Column:
@@ -119,23 +135,25 @@ def stratified_split(
     Each stratum draws exactly ceil(p * size) rows: those first in the order
     (salted hash, key).  The draw depends only on the seed and the keys.
 
-    Rows are bucketed by the first hex digits of their hash; per stratum the
-    bucket counts (a table bounded by strata x buckets) locate the bucket in
+    Rows are bucketed by the first hex digits of their hash (fewer digits for
+    fewer rows); per stratum the bucket counts (a table bounded by strata x
+    buckets) locate the bucket in
     which the quota is reached.  While that bucket holds more than EDGE_LIMIT
     rows it is split again by the next digits, so the only window, which ranks
     the rows of the final boundary bucket, never holds more than EDGE_LIMIT
     rows per stratum at any data size.  Each step brings at most MAX_STRATA
     rows to the driver.
     """
-    rows = spread(df.filter(is_usable_rating(label)))
-    breaks = stratum_breaks(rows, label)
+    usable = df.filter(is_usable_rating(label))
+    breaks, n_rows = stratum_breaks(usable, label)
+    rows = spread(usable)
     keyed = rows.select(
         "*",
         stratum_of(F.col(label), breaks).alias("stratum"),
         salted_hash(key, seed).alias("_h"),
     )
 
-    digits = BUCKET_HEX_DIGITS
+    digits = bucket_digits(n_rows)
     counts = keyed.groupBy("stratum", F.substring("_h", 1, digits).alias("_prefix")).agg(
         F.count(F.lit(1)).alias("_count")
     )

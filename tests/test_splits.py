@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ratecraft.operators import split as split_module
 from ratecraft.operators.split import equalize_split, experiment_halves, holdout_split, stratified_split
 from ratecraft.sources.tables import load_ratings
 
@@ -56,3 +57,17 @@ def test_other_fractions(spark, sf001):
             assert r["t"] == math.ceil(round(p * r["n"], 9))
         kept = equalize_split(drawn, p)
         assert kept.count() == min(drawn.filter("is_test").count(), drawn.filter("not is_test").count())
+
+
+def test_draw_does_not_depend_on_bucket_sizes(spark, sf001, monkeypatch):
+    # The bucket size and the refinement of boundary buckets only change how
+    # the draw is found, never which rows it takes.  A tiny edge limit forces
+    # the refinement steps that only very large tables reach otherwise.
+    df = load_ratings(spark, sf001)
+    want = stratified_split(df, 0.5, 42).select("rating_id", "stratum", "is_test")
+    want_rows = sorted(want.collect())
+    for per_bucket, edge in ((1, 3), (10**9, 3), (50, 10**6)):
+        monkeypatch.setattr(split_module, "ROWS_PER_BUCKET", per_bucket)
+        monkeypatch.setattr(split_module, "EDGE_LIMIT", edge)
+        got = stratified_split(df, 0.5, 42).select("rating_id", "stratum", "is_test")
+        assert sorted(got.collect()) == want_rows
