@@ -22,6 +22,7 @@ from ratecraft.plans.effects import (
 from ratecraft.plans.evaluate import error_by_group, support_band
 from ratecraft.plans.evaluate import rmse as rmse_of
 from ratecraft.plans.recommend import recommend_top_movies as recommend
+from ratecraft.plans.recommend import recommendation_precision as precision_of
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +145,15 @@ def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations per user among the 100 most rated movies."""
     return rounded(recommend(dev(spark, data_dir), movies(spark, data_dir)), "prediction")
+
+
+def recommendation_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of the ten recommendations per user against the held-out ratings.
+
+    Recommendations come from the development ratings as in
+    recommend_top_movies; a recommended movie is a hit when the user rated it
+    4 stars or more in the held-out set.  Users without held-out ratings are
+    not judged.
+    """
+    recs = recommend(dev(spark, data_dir), movies(spark, data_dir))
+    return rounded(precision_of(recs, final(spark, data_dir)), "precision")

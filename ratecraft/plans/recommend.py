@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import is_usable_rating
 from ratecraft.operators.joins import left_join_null_safe
 from ratecraft.operators.ranking import popularity_order, top_k
 from ratecraft.plans.effects import FINAL_MODEL, fit_additive
@@ -71,3 +72,42 @@ def recommend_top_movies(ratings: DataFrame, movies: DataFrame, n_candidates: in
         F.col("r.movie_id").alias("movie_id"),
         F.col("r.prediction").alias("prediction"),
     )
+
+
+def recommendation_precision(recs: DataFrame, heldout: DataFrame, liked_from: float = 4.0,
+                             label: str = "rating") -> DataFrame:
+    """How many recommendations the held-out ratings confirm, as one row.
+
+    Only users with a usable held-out rating are judged.  A recommended movie
+    is a hit when the user gave it at least ``liked_from`` stars in some
+    held-out rating.  Columns: n_users, n_recommended, n_hits, precision
+    (n_hits / n_recommended) and n_users_with_hit.
+
+    Every step is keyed by user or by (user, movie) after the recommendations
+    and held-out rows are reduced to distinct keys, so a user with very many
+    held-out ratings still contributes at most one row per recommended movie.
+    """
+    usable = heldout.filter(is_usable_rating(label) & F.col("user_id").isNotNull())
+    users = usable.select("user_id").distinct()
+    liked = (
+        usable.filter(F.col(label) >= F.lit(float(liked_from)))
+        .select("user_id", "movie_id")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    judged = recs.join(users, "user_id", "left_semi").join(liked, ["user_id", "movie_id"], "left")
+    per_user = judged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce(F.col("_hit"), F.lit(False))).alias("_hits")
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_recommended"),
+        F.coalesce(F.sum("_hits"), F.lit(0)).cast("bigint").alias("n_hits"),
+        F.count_if(F.col("_hits") > 0).alias("n_users_with_hit"),
+    ).select(
+        "n_users",
+        "n_recommended",
+        "n_hits",
+        (F.col("n_hits") / F.col("n_recommended")).alias("precision"),
+        "n_users_with_hit",
+    )

@@ -15,6 +15,7 @@ from ratecraft.operators.split import equalize_split, stratified_split
 from ratecraft.plans.effects import GENRES, fit_additive
 from ratecraft.plans.evaluate import error_by_group, rmse, support_band
 from ratecraft.plans.explore import releases_per_year
+from ratecraft.plans.recommend import recommendation_precision
 from ratecraft.plans.regression import fit_least_squares
 
 RATINGS = "rating_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint, title string, genres string"
@@ -155,3 +156,22 @@ def test_error_by_group_skips_unusable_labels(spark):
 def test_support_band_counts_digits(spark):
     df = spark.createDataFrame([(None,), (1,), (9,), (10,), (99,), (100,), (123456,)], "n bigint")
     assert [r[0] for r in df.select(support_band("n")).collect()] == [0, 1, 1, 2, 2, 3, 6]
+
+
+def test_recommendation_precision_counts_each_recommendation_once(spark):
+    recs = spark.createDataFrame(
+        [(1, 1, 10), (1, 2, 11), (2, 1, 10), (2, 2, 12), (3, 1, 10)], "user_id bigint, rank int, movie_id bigint"
+    )
+    heldout = spark.createDataFrame(
+        [
+            (1, 10, 4.0), (1, 10, 5.0),  # the same movie rated twice counts as one hit
+            (1, 11, 3.5),
+            (2, 12, float("nan")),  # unusable: user 2 is judged through the next row only
+            (2, 99, 4.5),
+            (None, 10, 5.0),
+            (4, 10, 5.0),  # a user with no recommendations adds nothing
+        ],
+        "user_id bigint, movie_id bigint, rating double",
+    )
+    row = recommendation_precision(recs, heldout).first().asDict()
+    assert row == {"n_users": 2, "n_recommended": 4, "n_hits": 1, "precision": 0.25, "n_users_with_hit": 1}
