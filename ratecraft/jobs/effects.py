@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import rating_year
 from ratecraft.jobs._common import dev, genre_names, output_dir, rounded
 from ratecraft.operators import aggregates as agg
 from ratecraft.plans.effects import (
@@ -13,6 +14,7 @@ from ratecraft.plans.effects import (
     GENRES_USER,
     ITEM,
     ITEM_PENALIZED,
+    ITEM_YEAR,
     MODEL_GENRE,
     MODEL_ITEM_USER,
     MODEL_PENALIZED_ITEM_USER,
@@ -125,3 +127,25 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("effect"),
     )
     return rounded(out, "effect")
+
+
+def movie_year_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC rating year, how far a (movie, rating year) stage fitted after the
+    final model moves the development ratings.
+
+    Columns: rating_year, n_movies (movies rated that year), n (their usable
+    ratings), mean_effect and rms_effect (the stage's effect averaged, and
+    root-mean-squared, over those ratings).  Small values in every year mean
+    the stage adds many parameters for little change.
+    """
+    rows = dev(spark, data_dir).withColumn("rating_year", rating_year("ts"))
+    model = fit_additive(rows, {"m": (*FINAL_MODEL, ITEM_YEAR)})
+    table = model.effect_table("m", len(FINAL_MODEL) + 1)
+    e, n = F.col("effect"), F.col("n")
+    out = table.groupBy("rating_year").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.sum(n).alias("n"),
+        (F.sum(n * e) / F.sum(n)).alias("mean_effect"),
+        F.sqrt(F.sum(n * e * e) / F.sum(n)).alias("rms_effect"),
+    )
+    return rounded(out.orderBy("rating_year"), "mean_effect", "rms_effect")
