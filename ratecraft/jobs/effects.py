@@ -99,14 +99,20 @@ def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long(spark, data_dir, MODEL_GENRE)
 
 
-def refit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final model on all development ratings, store one effect table per
-    stage (``stage=k``) and return the stored model in long form."""
+    stage (``stage=k``) and return the stored model in long form, unrounded."""
     path = output_dir(spark, "final_model", data_dir)
     model = fit_additive(dev(spark, data_dir), {"final": FINAL_MODEL})
     write_table(model.long_form("final"), path, partition_by=["stage"])
     stored = read_stored(spark, path).withColumn("stage", F.col("stage").cast("int"))
-    return rounded(stored.select(*LONG_COLUMNS), "effect")
+    return stored.select(*LONG_COLUMNS)
+
+
+def refit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the final model on all development ratings, store one effect table per
+    stage (``stage=k``) and return the stored model in long form."""
+    return rounded(store_final_model(spark, data_dir), "effect")
 
 
 def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:

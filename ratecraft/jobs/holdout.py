@@ -21,6 +21,8 @@ from ratecraft.plans.effects import (
 )
 from ratecraft.plans.evaluate import error_by_group, support_band
 from ratecraft.plans.evaluate import rmse as rmse_of
+from ratecraft.jobs.effects import store_final_model
+from ratecraft.plans.recommend import recommend_from_stored
 from ratecraft.plans.recommend import recommend_top_movies as recommend
 from ratecraft.plans.recommend import recommendation_precision as precision_of
 
@@ -157,3 +159,19 @@ def recommendation_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recs = recommend(dev(spark, data_dir), movies(spark, data_dir))
     return rounded(precision_of(recs, final(spark, data_dir)), "precision")
+
+
+def recommend_heldout_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommendations for each user with a held-out rating, served from the
+    stored final model.
+
+    The final model is fitted and stored once (as by refit_final_model); the
+    recommendations then read only the stored effect tables, the catalogue and
+    the development ratings (for the movies each user has already rated).  A
+    user new to the held-out set has no user effects, so their list follows
+    the movie effects alone.
+    """
+    stored = store_final_model(spark, data_dir)
+    people = final(spark, data_dir).filter(F.col("user_id").isNotNull()).select("user_id").distinct()
+    recs = recommend_from_stored(stored, people, dev(spark, data_dir), movies(spark, data_dir))
+    return rounded(recs, "prediction")

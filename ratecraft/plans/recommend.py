@@ -11,7 +11,7 @@ user x movie pairs are shuffled and no per-user window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import is_usable_rating
@@ -27,10 +27,57 @@ def recommend_top_movies(ratings: DataFrame, movies: DataFrame, n_candidates: in
     catalogue; an unseen effect counts 0; ties go to the smaller movie_id.
     """
     model = fit_additive(ratings, {"final": FINAL_MODEL})
-    mu = model.mu
-    items = model.effect_table("final", 1)
-    users = model.effect_table("final", 2).select("user_id", F.col("effect").alias("b_u"))
-    pairs = model.effect_table("final", 3).select("genres", "user_id", F.col("effect").alias("b_gu"))
+    return recommend_from_effects(
+        model.mu,
+        model.effect_table("final", 1),
+        model.effect_table("final", 2),
+        model.effect_table("final", 3),
+        ratings.filter(F.col("user_id").isNotNull()).select("user_id").distinct(),
+        ratings,
+        movies,
+        n_candidates,
+        k,
+    )
+
+
+def recommend_from_stored(long_form: DataFrame, people: DataFrame, ratings: DataFrame, movies: DataFrame,
+                          n_candidates: int = 100, k: int = 10) -> DataFrame:
+    """Recommendations for ``people`` (user_id) from a final model stored in long form.
+
+    ``long_form`` has stage 0 holding mu and stages 1 to 3 the movie, user and
+    (genres, user) effects, as the final model is stored; ``ratings`` gives the
+    movies each user has already rated.  Nothing is refitted.
+    """
+    mu = long_form.filter(F.col("stage") == 0).select(F.first("effect")).scalar()
+
+    def stage(k: int, keys: list[str]) -> DataFrame:
+        return long_form.filter(F.col("stage") == k).select(*keys, "n", "effect")
+
+    return recommend_from_effects(
+        mu,
+        stage(1, ["movie_id"]),
+        stage(2, ["user_id"]),
+        stage(3, ["genres", "user_id"]),
+        people,
+        ratings,
+        movies,
+        n_candidates,
+        k,
+    )
+
+
+def recommend_from_effects(mu: Column, items: DataFrame, users: DataFrame, pairs: DataFrame, people: DataFrame,
+                           ratings: DataFrame, movies: DataFrame, n_candidates: int = 100,
+                           k: int = 10) -> DataFrame:
+    """One row per (user_id, rank) for each user in ``people``, from effect tables.
+
+    ``items`` (movie_id, n, effect), ``users`` (user_id, effect) and ``pairs``
+    (genres, user_id, effect) are the three stages; the candidates are the
+    ``n_candidates`` movies with the largest n, and a user's rated movies
+    (in ``ratings``) are never recommended to them.
+    """
+    users = users.select("user_id", F.col("effect").alias("b_u"))
+    pairs = pairs.select("genres", "user_id", F.col("effect").alias("b_gu"))
 
     # The candidates: at most n_candidates rows.
     cands = top_k(items, popularity_order(), n_candidates).select("movie_id", F.col("effect").alias("b_i"))
@@ -50,7 +97,6 @@ def recommend_top_movies(ratings: DataFrame, movies: DataFrame, n_candidates: in
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("genres", "b_gu"))).alias("gu"))
     )
-    people = ratings.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     per_user = (
         people.join(users, "user_id", "left")
         .join(rated, "user_id", "left")
