@@ -88,6 +88,17 @@ class _Table:
     nodes: list[int]
 
 
+def by_keys(tables: Sequence[_Table]) -> list[_Table]:
+    """``tables`` with those sharing key columns next to each other.
+
+    Each table is attached by a left join on its keys.  When a sort-merge join
+    follows another on the same keys, the rows are already partitioned by
+    them, so grouping the tables this way shuffles the large side once per
+    key set instead of once per table.
+    """
+    return sorted(tables, key=lambda t: t.keys)
+
+
 class AdditiveModels:
     """Fitted additive models sharing a training set."""
 
@@ -118,7 +129,7 @@ class AdditiveModels:
         models = list(models or self.paths)
         needed = {n for m in models for n in self.paths[m]}
         out = df
-        for t in self._tables:
+        for t in by_keys(self._tables):
             cols = [self._nodes[n].column for n in t.nodes if n in needed]
             if cols:
                 out = left_join_null_safe(out, t.df.select(*t.keys, *cols), t.keys)
@@ -242,7 +253,7 @@ def fit_additive(
         level = [n for n in nodes.values() if n.depth == depth]
         # Training rows with the running effect of every parent of this level.
         cur = base
-        for t in carried:
+        for t in by_keys(carried):
             cols = [nodes[i].column for i in t.nodes if nodes[i].children]
             cur = left_join_null_safe(cur, t.df.select(*t.keys, *cols), t.keys)
         parents = sorted({n.parent for n in level if n.parent is not None})
