@@ -7,6 +7,10 @@ rated and the user's (genres, user) effects restricted to the candidates'
 genres; all three are bounded by the candidate count.  Scoring, filtering and
 the top-k are then higher-order array functions on that row, so no
 user x movie pairs are shuffled and no per-user window is needed.
+
+The effects come either from a fresh fit or from a model stored in long form,
+so a stored model can serve recommendations without being refitted.  A
+recommendation list can be judged against held-out ratings by its precision.
 """
 
 from __future__ import annotations
@@ -50,8 +54,8 @@ def recommend_from_stored(long_form: DataFrame, people: DataFrame, ratings: Data
     """
     mu = long_form.filter(F.col("stage") == 0).select(F.first("effect")).scalar()
 
-    def stage(k: int, keys: list[str]) -> DataFrame:
-        return long_form.filter(F.col("stage") == k).select(*keys, "n", "effect")
+    def stage(position: int, keys: list[str]) -> DataFrame:
+        return long_form.filter(F.col("stage") == position).select(*keys, "n", "effect")
 
     return recommend_from_effects(
         mu,
