@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import rating_year
 from ratecraft.jobs._common import dev, genre_names, output_dir, rounded
+from ratecraft.plans.evaluate import support_band
 from ratecraft.operators import aggregates as agg
 from ratecraft.plans.effects import (
     FINAL_MODEL,
@@ -155,3 +156,23 @@ def movie_year_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.sum(n * e * e) / F.sum(n)).alias("rms_effect"),
     )
     return rounded(out.orderBy("rating_year"), "mean_effect", "rms_effect")
+
+
+def genre_user_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the final model's (genres, user) effects depend on their support.
+
+    Groups of the third stage are banded by the number of decimal digits of
+    their count of usable development ratings (1 for 1-9, 2 for 10-99, ...).
+    Per band: n_groups, n (their ratings) and rms_effect, the root-mean-square
+    of the divided effect over those ratings.  Large effects in the thinnest
+    bands are what the stage's divisor damps.
+    """
+    model = fit_additive(dev(spark, data_dir), {"final": FINAL_MODEL})
+    table = model.effect_table("final", len(FINAL_MODEL))
+    e, n = F.col("effect"), F.col("n")
+    out = table.groupBy(support_band("n").alias("support_band")).agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        F.sum(n).alias("n"),
+        F.sqrt(F.sum(n * e * e) / F.sum(n)).alias("rms_effect"),
+    )
+    return rounded(out.orderBy("support_band"), "rms_effect")

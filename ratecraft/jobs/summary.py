@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import rating_year
 from ratecraft.jobs._common import dev, rounded
 from ratecraft.operators import aggregates as agg
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
@@ -123,3 +124,18 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "movie_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def half_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC rating year: usable ratings, how many are half stars (0.5, 1.5, ...)
+    and their share.
+
+    Years with no half stars at all use the older whole-star scale; the change
+    of scale shows where a model might treat the two eras apart.
+    """
+    rows = agg.usable(dev(spark, data_dir))
+    half = (F.col("rating") * 2) % 2 == 1
+    out = rows.groupBy(rating_year("ts").alias("rating_year")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(half).alias("n_half")
+    ).select("rating_year", "n", "n_half", (F.col("n_half") / F.col("n")).alias("half_share"))
+    return rounded(out.orderBy("rating_year"), "half_share")
