@@ -31,6 +31,11 @@ def is_usable_rating(rating: str | Column = "rating") -> Column:
     return F.coalesce(r.isNotNull() & ~F.isnan(r), F.lit(False))
 
 
+def is_half_star(rating: str | Column = "rating") -> Column:
+    """True for a rating that lies halfway between whole stars (0.5, 1.5, ...)."""
+    return (_col(rating) * 2) % 2 == 1
+
+
 def epoch_to_timestamp(ts: str | Column = "ts") -> Column:
     """The instant ``ts`` seconds after 1970-01-01T00:00:00 UTC."""
     return F.timestamp_seconds(_col(ts))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import SECONDS_PER_YEAR, rating_year, scaled_report_double
+from ratecraft.functions.columns import SECONDS_PER_YEAR, is_half_star, is_usable_rating, rating_year, scaled_report_double
 from ratecraft.jobs._common import dev, final, movies, rounded
 from ratecraft.operators.aggregates import mean_scalar
 from ratecraft.operators.joins import left_join_null_safe
@@ -175,3 +177,34 @@ def recommend_heldout_users(spark: SparkSession, data_dir: str) -> DataFrame:
     people = final(spark, data_dir).filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     recs = recommend_from_stored(stored, people, dev(spark, data_dir), movies(spark, data_dir))
     return rounded(recs, "prediction")
+
+
+def era_split_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model fitted separately on the whole-star and half-star eras.
+
+    The half-star era starts at the earliest usable development rating that
+    is a half star; every earlier rating belongs to the whole-star era.  Each
+    era's development ratings get their own final model, and each held-out
+    rating is scored by the model of its era.  Rows: era (whole_star,
+    half_star, all), n and rmse; without any half star there is one era.
+    """
+    rows = dev(spark, data_dir)
+    held = final(spark, data_dir)
+    start = rows.filter(is_usable_rating("rating") & is_half_star("rating")).agg(F.min("ts")).first()[0]
+    if start is None:
+        eras = [("whole_star", rows, held)]
+    else:
+        before, after = F.col("ts") < F.lit(start), F.col("ts") >= F.lit(start)
+        eras = [
+            ("whole_star", rows.filter(before), held.filter(before)),
+            ("half_star", rows.filter(after), held.filter(after)),
+        ]
+    parts = []
+    for name, train, test in eras:
+        model = fit_additive(train, {"final": FINAL_MODEL})
+        scored = model.predict(test, {"final": "prediction"})
+        parts.append(scored.select(F.lit(name).alias("era"), "rating", "prediction"))
+    scored = reduce(DataFrame.unionByName, parts)
+    per_era = error_by_group(scored, ["era"])
+    overall = error_by_group(scored.withColumn("era", F.lit("all")), ["era"])
+    return rounded(per_era.unionByName(overall).select("era", "n", "rmse"), "rmse")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import rating_year
+from ratecraft.functions.columns import is_half_star, rating_year
 from ratecraft.jobs._common import dev, rounded
 from ratecraft.operators import aggregates as agg
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
@@ -134,7 +134,7 @@ def half_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
     of scale shows where a model might treat the two eras apart.
     """
     rows = agg.usable(dev(spark, data_dir))
-    half = (F.col("rating") * 2) % 2 == 1
+    half = is_half_star("rating")
     out = rows.groupBy(rating_year("ts").alias("rating_year")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(half).alias("n_half")
     ).select("rating_year", "n", "n_half", (F.col("n_half") / F.col("n")).alias("half_share"))

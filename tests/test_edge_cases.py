@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import rating_year, release_year
+from ratecraft.functions.columns import is_half_star, rating_year, release_year
 from ratecraft.operators import aggregates as agg
 from ratecraft.operators import audit
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
@@ -175,3 +175,9 @@ def test_recommendation_precision_counts_each_recommendation_once(spark):
     )
     row = recommendation_precision(recs, heldout).first().asDict()
     assert row == {"n_users": 2, "n_recommended": 4, "n_hits": 1, "precision": 0.25, "n_users_with_hit": 1}
+
+
+def test_half_star_only_between_whole_stars(spark):
+    df = spark.createDataFrame([(0.5,), (1.0,), (1.5,), (4.5,), (5.0,), (None,), (float("nan"),)], "rating double")
+    got = [r[0] for r in df.select(F.coalesce(is_half_star("rating"), F.lit(False))).collect()]
+    assert got == [True, False, True, True, False, False, False]
