@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import is_half_star, rating_year
+from ratecraft.functions.columns import SECONDS_PER_DAY, epoch_to_utc_date, is_half_star, rating_year
 from ratecraft.jobs._common import dev, rounded
 from ratecraft.operators import aggregates as agg
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
@@ -139,3 +139,36 @@ def half_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if(half).alias("n_half")
     ).select("rating_year", "n", "n_half", (F.col("n_half") / F.col("n")).alias("half_share"))
     return rounded(out.orderBy("rating_year"), "half_share")
+
+
+def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with usable development ratings: n ratings, first_ts and last_ts
+    (epoch seconds), span_days between them, active_months (distinct UTC
+    calendar months with a rating) and per_active_month (n / active_months).
+
+    A long span with few active months marks a user whose tastes may have
+    drifted between visits.  Ratings are first counted per (user, month),
+    which partial aggregation does before the shuffle, so a user holding a
+    large share of the rows reaches the per-user step as one row per month.
+    """
+    rows = agg.usable(dev(spark, data_dir)).filter(F.col("user_id").isNotNull())
+    month = F.trunc(epoch_to_utc_date("ts"), "month").alias("month")
+    per_month = rows.groupBy("user_id", month).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    per_user = per_month.groupBy("user_id").agg(
+        F.sum("n").alias("n"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    out = per_user.select(
+        "user_id",
+        "n",
+        "first_ts",
+        "last_ts",
+        ((F.col("last_ts") - F.col("first_ts")) / F.lit(float(SECONDS_PER_DAY))).alias("span_days"),
+        "active_months",
+        (F.col("n") / F.col("active_months")).alias("per_active_month"),
+    )
+    return rounded(out, "span_days", "per_active_month")
