@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import credentials, minhash, mixing, packing, token_counts, toxicity
+from ratecraft.llm import chat, credentials, embedding_duplicates, minhash, mixing, packing, privacy, token_counts, topk, toxicity
 from ratecraft.llm.spans import count_kind, joined
 from ratecraft.sources.store import materialize
 
@@ -17,6 +17,10 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKEN_LIMIT = 4096
 TOXIC_FROM = 0.3
+QUERY_EVERY = 20
+VECTOR_SCALE = 64
+BEST = 20
+SAME_VECTOR = 0.98
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +96,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-identical texts of every document, and the one that each group keeps."""
     groups = minhash.near_duplicate_groups(read(spark, data_dir, "documents").select("doc_id", "text"), words=2)
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, their digest, and all spans, disclosing terms included."""
+    found = privacy.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.KINDS]
+    digest = F.sha2(joined(F.col("base")), 256).alias("base_sha256")
+    return found.select("row.doc_id", *counts, digest, joined(F.concat("base", "terms")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best matches of every twentieth embedding among all others."""
+    return topk.top_k(read(spark, data_dir, "embeddings"), QUERY_EVERY, VECTOR_SCALE, BEST)
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-identical embeddings of every vector, and the one that each group keeps."""
+    groups = embedding_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"), SAME_VECTOR)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation turn with its repaired role and its part of the rendered conversation."""
+    return chat.repair_and_render(read(spark, data_dir, "conversations"))

@@ -14,14 +14,15 @@ SPANS = "array<struct<start:int,end:int,hit:string>>"
 NAMED_SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str | Column) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` as ``array<struct<start, end, hit>>``.
 
     The pieces between the matches and the matches themselves, laid end to end,
     give the positions.  ``pattern`` must not match an empty string.  A null
     text has no matches.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -31,7 +32,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, nothing, add)["found"]).otherwise(F.array().cast(SPANS))
+    return F.when(F.rlike(text, pattern), F.aggregate(pairs, nothing, add)["found"]).otherwise(F.array().cast(SPANS))
 
 
 def named(spans: Column, kind: str, rank: int) -> Column:
