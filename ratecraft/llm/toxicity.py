@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCUMENTS = 8000
+SAMPLE_DOCUMENTS = 7000
 SAMPLE_CHARACTERS = 20_000
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -193,15 +193,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     At most ``SAMPLE_DOCUMENTS`` whole documents of up to ``SAMPLE_CHARACTERS``
     characters are gathered; the fit doesn't grow with the corpus.  Rows with a
     null text, id or label teach nothing; a document with several labels is
-    toxic if one says so.  Without examples of both classes every text scores 0.
+    toxic if one says so, and of several texts under one id one is taken.  Without examples of both classes every text scores 0.
     """
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     rows = (
         docs.select("doc_id", "text")
         .where(F.char_length("text") <= SAMPLE_CHARACTERS)
-        .join(marks, "doc_id")
-        .orderBy(F.xxhash64("doc_id", "text"))
-        .limit(SAMPLE_DOCUMENTS)
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .collect()
     )
     toxic = np.array([row["toxic"] for row in rows], dtype=np.int64)
