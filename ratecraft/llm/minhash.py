@@ -23,6 +23,7 @@ from ratecraft.sources.store import materialize
 BANDS = 24
 ROWS = 6
 SKETCH_BITS = 256
+HUB_ORDERS = 8
 SIMILAR_PERCENT = 80
 BASE = 0x9E3779B97F4A7C15 | 1
 BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -172,16 +173,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILA
     ``text`` are read.
 
     Every candidate is first compared with two classes of its bucket, the
-    smallest and the largest, so a large group costs two comparisons a member
-    and band.  Members of a bucket that are still in different groups are then
-    compared with each other, so no link between groups is lost.
+    smallest and one that differs between bands, so a large group costs a few
+    comparisons a member.  Members of a bucket that are still in different
+    groups are then compared with each other, so no link between groups is lost.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     read = materialize(summarise(texts, words))
     classes = materialize(read.where("class is not null").select("class", "key", "bands", "sketch").dropDuplicates(["class"]))
     entries = classes.select("class", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-    shared = materialize(entries.join(buckets.where("low < high"), "band"))
+    varied = F.xxhash64("class", F.pmod("band", F.lit(HUB_ORDERS)))
+    buckets = entries.groupBy("band").agg(F.min("class").alias("low"), F.max_by("class", varied).alias("high"), F.count("*").alias("n"))
+    shared = materialize(entries.join(buckets.where("n > 1"), "band"))
 
     ends = F.explode(F.array("low", "high")).alias("end")
     stars = shared.select("class", ends).where("class <> end").select(F.least("class", "end").alias("a"), F.greatest("class", "end").alias("b"))
@@ -193,15 +195,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILA
         .where(different_bits("sketch_a", "sketch_b") <= most_different_bits(percent))
     )
     pairs = materialize(alike.select("a", "b"))
-    # Every text that any later comparison can need shares a bucket of three or more, or is in a pair.
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(shared.where("n > 3").select("class")).distinct()
+    # Every text that a later comparison can need shares a bucket of three or more, or is in a pair.
+    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(shared.where("n > 2").select("class")).distinct()
     wanted = needed.join(classes.select("class", "key"), "class")
     candidates = materialize(texts.select("key", "text").join(wanted, "key").dropDuplicates(["class"]).select("class", "text"))
     links = materialize(confirm(pairs, candidates, words, percent))
     roots = materialize(connected_components(links))
 
-    # A bucket of up to three has been compared in full.
-    placed = shared.where("n > 3").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    # A bucket of two has been compared in full.
+    placed = shared.where("n > 2").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     split = placed.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
     members = materialize(placed.join(split, "band").join(sketches, "class"))
     strays = members.where("root <> first and class <> low and class <> high")
