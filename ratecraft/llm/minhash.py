@@ -204,12 +204,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILA
 
     # A bucket of two has been compared in full.
     placed = shared.where("n > 2").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    split = placed.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
-    members = materialize(placed.join(split, "band").join(sketches, "class"))
-    strays = members.where("root <> first and class <> low and class <> high")
-    others = members.where("class <> low and class <> high").select("band", F.col("class").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
+    split = placed.groupBy("band").agg(F.mode("root").alias("main"), F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+    members = placed.join(split, "band").where("class <> low and class <> high")
+    members = materialize(members.join(classes.select("class", "sketch", "bands"), "class"))
+    strays = members.where("root <> main")
+    others = members.select("band", F.col("class").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
     across = (F.col("root") != F.col("other_root")) & (different_bits("sketch", "other_sketch") <= most_different_bits(percent))
-    missed = strays.join(others, (strays["band"] == others["band"]) & across)
+    # Two classes often share several bands; the smallest of these gives the pair.
+    once = strays["band"] == F.array_min(F.array_intersect("bands", "other_bands"))
+    missed = strays.join(others, (strays["band"] == others["band"]) & across & once)
     missed = missed.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
     more = materialize(confirm(missed, candidates, words, percent))
     if not more.isEmpty():
