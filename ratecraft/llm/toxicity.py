@@ -207,7 +207,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .collect()
     )
     toxic = np.array([row["toxic"] for row in rows], dtype=np.int64)
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -50.0)
     return ToxicityModel(*fit_gram_scores([row["text"] for row in rows], toxic))
 
