@@ -32,7 +32,7 @@ def split_complement(spark: SparkSession, data_dir: str) -> DataFrame:
 def equalize_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """rating_id of the test half cut to the size of the training half."""
     drawn = split.stratified_split(dev(spark, data_dir), 0.5, SPLIT_SEED)
-    return split.equalize_split(drawn, 0.5).select("rating_id")
+    return split.equalize_split(drawn).select("rating_id")
 
 
 def _halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -73,7 +73,7 @@ def left_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's prediction for each held-out row."""
     model = fit_additive(dev(spark, data_dir), {"final": FINAL_MODEL})
-    return rounded(model.predict(final(spark, data_dir), {"final": "prediction"}).select("rating_id", "prediction"), "prediction")
+    return model.predict(final(spark, data_dir), {"final": "prediction"}).select("rating_id", "prediction")
 
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_user_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     out = regression.time_user_regression(dev(spark, data_dir))
-    return rounded(out, "intercept", "coef_user_id").withColumn(
+    return rounded(out, "intercept").withColumn(
         "coef_ts", scaled_report_double("coef_ts", SECONDS_PER_YEAR)
     )
 
@@ -142,8 +142,7 @@ def time_user_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time regression fitted on the development ratings, applied to each held-out row."""
     coefs = regression.time_regression(dev(spark, data_dir))
-    out = regression.predict_linear(coefs, final(spark, data_dir), ["ts"]).select("rating_id", "prediction")
-    return rounded(out, "prediction")
+    return regression.predict_linear(coefs, final(spark, data_dir), ["ts"]).select("rating_id", "prediction")
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.sources.store import materialize
+
 # monotonically_increasing_id() keeps the partition index in its upper 31 bits
 # and the record number inside the partition in its lower 33 bits.
 _RECORD_BITS = 33
@@ -26,10 +28,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
     ``order`` must be a total order (end it with a unique column) so that the
     ranks do not depend on partitioning or on recomputation.
     """
-    tagged = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    # Written once: sorting again for the sizes could draw other partition boundaries.
+    tagged = materialize(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
     )
     tagged = tagged.withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _RECORD_BITS)

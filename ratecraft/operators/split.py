@@ -51,8 +51,8 @@ def holdout_split(df: DataFrame, fraction: float = 0.1, salt: str = "holdout", k
     The first eight hex digits of the salted hash, read as a number below
     2**32, are compared with ``fraction * 2**32``.
     """
-    threshold = format(int(round(fraction * 2**32)), "08x")
-    return df.withColumn("is_validation", F.substring(salted_hash(key, salt), 1, 8) < F.lit(threshold))
+    place = F.conv(F.substring(salted_hash(key, salt), 1, 8), 16, 10).cast("long")
+    return df.withColumn("is_validation", place < F.lit(round(fraction * 2**32)))
 
 
 def stratum_breaks(df: DataFrame, label: str = "rating") -> tuple[list[float], int]:
@@ -191,24 +191,16 @@ def split_complement(split: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_test"))
 
 
-def equalize_split(split: DataFrame, p: float = 0.5, key: str = "rating_id") -> DataFrame:
+def equalize_split(split: DataFrame, key: str = "rating_id") -> DataFrame:
     """The drawn rows cut to min(n_test, n_train): those with the smallest ``key``."""
     test = split.filter(F.col("is_test"))
-    train = split.filter(~F.col("is_test"))
-    n_test = test.select(F.count(F.lit(1))).scalar()
-    n_train = train.select(F.count(F.lit(1))).scalar()
-    surplus = F.greatest(n_test - n_train, F.lit(0))
-    if p <= 0.5:
-        # With ceil(p * s) <= s - ceil(p * s) + 1 in every stratum, the test half
-        # exceeds the training half by at most one row per stratum, so the rows to
-        # drop are among the MAX_STRATA highest keys: a bounded top-k.
-        highest = test.select(key).orderBy(F.col(key).desc()).limit(MAX_STRATA)
-        dropped = highest.withColumn("_rn", F.row_number().over(Window.orderBy(F.col(key).desc()))).filter(
-            F.col("_rn") <= surplus
-        )
-        return test.join(F.broadcast(dropped.select(key)), key, "left_anti")
-    ranked = global_row_number(test, [F.col(key).asc()], "_rank")
-    return ranked.filter(F.col("_rank") <= F.least(n_test, n_train)).drop("_rank")
+    sizes = {row["is_test"]: row["count"] for row in split.groupBy("is_test").count().collect()}
+    n_test, keep = sizes.get(True, 0), min(sizes.get(True, 0), sizes.get(False, 0))
+    if keep in (0, n_test):
+        return test.filter(F.lit(keep > 0))
+    ranked = global_row_number(test.select(key), [F.col(key).asc()], "_rank")
+    last = ranked.filter(F.col("_rank") == keep).first()[key]
+    return test.filter(F.col(key) <= last)
 
 
 def experiment_halves(df: DataFrame, p: float = 0.5, seed: int = 42, key: str = "rating_id") -> tuple[DataFrame, DataFrame]:
@@ -219,5 +211,5 @@ def experiment_halves(df: DataFrame, p: float = 0.5, seed: int = 42, key: str =
     """
     split = materialize(stratified_split(df, p=p, seed=seed, key=key))
     train = split_complement(split).drop("is_test", "stratum")
-    test = equalize_split(split, p=p, key=key).drop("is_test", "stratum")
+    test = equalize_split(split, key=key).drop("is_test", "stratum")
     return train, test

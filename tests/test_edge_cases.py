@@ -113,7 +113,7 @@ def test_constant_rating_gives_one_stratum(spark):
     assert {r["stratum"] for r in drawn.collect()} == {1}
     assert drawn.filter("is_test").count() == 3
     assert drawn.filter("not is_test").count() == 2
-    kept = equalize_split(drawn, 0.5).collect()
+    kept = equalize_split(drawn).collect()
     assert len(kept) == 2
     test_ids = sorted(r["rating_id"] for r in drawn.filter("is_test").collect())
     assert sorted(r["rating_id"] for r in kept) == test_ids[:2]

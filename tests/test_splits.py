@@ -55,7 +55,7 @@ def test_other_fractions(spark, sf001):
         drawn = stratified_split(df, p, 7)
         for r in drawn.groupBy("stratum").agg(F.count("*").alias("n"), F.count_if("is_test").alias("t")).collect():
             assert r["t"] == math.ceil(round(p * r["n"], 9))
-        kept = equalize_split(drawn, p)
+        kept = equalize_split(drawn)
         assert kept.count() == min(drawn.filter("is_test").count(), drawn.filter("not is_test").count())
 
 
