@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,10 @@ def store_root(spark: SparkSession) -> str:
 
 def input_tag(*paths: str) -> str:
     """A short stable tag for a set of input paths, so that stored results and
-    stream progress of different inputs never mix."""
-    digest = hashlib.sha1("\n".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
+    stream progress of different inputs never mix.  Only local paths depend on
+    the working directory; those with a scheme, such as ``s3a://``, are whole."""
+    whole = [p if urlparse(p).scheme else os.path.abspath(p) for p in paths]
+    digest = hashlib.sha1("\n".join(whole).encode()).hexdigest()
     return digest[:12]
 
 

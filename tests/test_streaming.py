@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pytest
 
+from ratecraft.schema import FEED_SCHEMA
+from ratecraft.sources.store import input_tag
 from ratecraft.sources.tables import load_feed
 from ratecraft.streaming import feed
 
@@ -70,3 +73,68 @@ def test_dedupe_keeps_one_row_per_event(spark, sf001):
     out = feed.dedupe_feed(df)
     assert out.count() == df.select("event_id").distinct().count()
     assert out.subtract(df).count() == 0 and out.distinct().count() == out.count()
+
+
+# Made-up events: the second delivery repeats event 1, deletes the rating of event 2 and brings one two days late.
+DAY = 86_400
+FIRST = [
+    (1, 7, 10, "rate", 4.0, 100, datetime(1970, 1, 1, 1)),
+    (2, 7, 11, "rate", 3.0, 200, datetime(1970, 1, 1, 1)),
+]
+SECOND = [
+    FIRST[0],
+    (3, 7, 11, "delete", None, DAY + 5, datetime(1970, 1, 2, 1)),
+    (4, 8, 10, "rate", 2.5, 300, datetime(1970, 1, 3, 1)),
+]
+JOBS = {
+    feed.stream_feed_counts: (
+        ["movie_id", "n_rate", "n_update", "n_delete", "n_events"],
+        [(10, 1, 0, 0, 1), (11, 1, 0, 0, 1)],
+        [(10, 2, 0, 0, 2), (11, 1, 0, 1, 2)],
+    ),
+    feed.stream_daily_feed_volume: (
+        ["cast(day as string)", "n_on_time", "n_late"],
+        [("1970-01-01", 2, 0)],
+        [("1970-01-01", 2, 1), ("1970-01-02", 1, 0)],
+    ),
+    feed.ingest_rating_feed: (
+        ["user_id", "movie_id", "rating", "event_id"],
+        [(7, 10, 4.0, 1), (7, 11, 3.0, 2)],
+        [(7, 10, 4.0, 1), (8, 10, 2.5, 4)],
+    ),
+}
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+@pytest.mark.parametrize("job", JOBS)
+def test_two_deliveries_and_a_replayed_batch(spark, scratch, job, in_folder):
+    columns, after_first, after_second = JOBS[job]
+    folder, root = tempfile.mkdtemp(prefix="feed-", dir=scratch), tempfile.mkdtemp(prefix="feed-store-", dir=scratch)
+
+    def arrive(rows, name):
+        events = spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1)
+        if in_folder:
+            events.write.mode("append").parquet(os.path.join(folder, "rating_feed.parquet"))
+        else:
+            deliver(spark, folder, FEED_SCHEMA, rows, name)
+
+    def result():
+        return sorted(tuple(row) for row in job(spark, folder, root).selectExpr(*columns).collect())
+
+    arrive(FIRST, "1")
+    assert result() == after_first
+    arrive(SECOND, "2")
+    assert result() == after_second
+    # Without its commit mark the last batch counts as unfinished and runs again.
+    (table,) = os.listdir(root)
+    commits = os.path.join(root, table, input_tag(folder), "checkpoint", "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    assert result() == after_second
+
+
+def test_tags_of_remote_paths_do_not_depend_on_the_working_directory(tmp_path, monkeypatch):
+    before = input_tag("s3a://bucket/feed"), input_tag("feed")
+    monkeypatch.chdir(tmp_path)
+    assert input_tag("s3a://bucket/feed") == before[0]
+    assert input_tag("feed") != before[1]
