@@ -108,7 +108,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     patterns = revealed.groupBy("key").agg(
         one_of(F.col("disclosed") >= REMOVED).alias("remove"), one_of(F.col("disclosed") < REMOVED).alias("generalise")
     )
-    joined = base.join(patterns, "key", "left")
+    # Once stored, the patterns' real size decides whether the texts must be shuffled to meet them.
+    joined = base.join(materialize(patterns), "key", "left")
     terms = F.concat(*(_term_spans(text, kind, rank) for rank, kind in enumerate(("remove", "generalise"), start=len(KINDS))))
     kinds = F.concat(*(named(F.col(kind), kind, rank) for rank, kind in enumerate(KINDS)))
     return joined.select("row", kinds.alias("base"), terms.alias("terms"))
