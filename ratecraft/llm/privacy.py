@@ -22,6 +22,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD_START, WORD_END = r"(?iu)(?<![\p{L}0-9_])(?:", r")(?![\p{L}0-9_])"
 TERM = r"\p{L}[\p{L}0-9_]{3,}"
+CUT_WORDS = r"^[\p{L}0-9_]+|[\p{L}0-9_]+$"
 
 NEARBY = 60
 LEAST_CONTEXTS = 3
@@ -65,24 +66,26 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     term reveals an entity when it stands within ``NEARBY`` characters of it in
     ``LEAST_CONTEXTS`` different contexts or more, and at least a ``DISCLOSED``
     share of the texts with the term are such contexts.  Copies of a context
-    count once.  That share can't exceed the one among contexts alone, so few
-    terms need counting over the whole corpus.
+    count once.  That share can't exceed the one among the texts where the term
+    stands beside any entity, so few terms need counting over the whole corpus.
     """
-    beside = F.concat_ws(
-        " ",
-        F.substring("text", F.greatest(F.col("entity.start") - NEARBY + 1, F.lit(1)), F.least(F.col("entity.start"), F.lit(NEARBY))),
-        F.substring("text", F.col("entity.end") + 1, F.lit(NEARBY)),
-    )
-    contexts = (
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    first = F.greatest(F.col("entity.start") + 1 - NEARBY, F.lit(1))
+    # Each side reaches one character into the entity and one beyond its other end, to tell cut words from whole ones.
+    before = F.lower(F.substring("text", first, F.col("entity.start") + 3 - first))
+    after = F.lower(F.substring("text", F.col("entity.end") + 1, F.lit(NEARBY + 2)))
+    contexts = materialize(
         docs.where(F.size("entities") > 0)
-        .select("text", F.explode("entities").alias("entity"))
-        .select(F.col("entity.hit").alias("entity"), F.lower(beside).alias("context"))
+        .select("key", padded.alias("text"), F.explode("entities").alias("entity"))
+        .select("key", F.col("entity.hit").alias("entity"), F.array(before, after).alias("context"))
         .distinct()
     )
-    terms = F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))
-    joint = materialize(contexts.select("entity", F.explode(terms).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together")))
-    among = joint.groupBy("term").agg(F.max("together").alias("together"), F.sum("together").alias("contexts"))
-    likely = materialize(among.where((F.col("together") >= LEAST_CONTEXTS) & (F.col("together") >= DISCLOSED * F.col("contexts"))))
+    whole = F.array_join(F.transform("context", lambda side: F.regexp_replace(side, CUT_WORDS, "")), " ")
+    terms = F.explode(F.array_distinct(F.regexp_extract_all(whole, F.lit(TERM), F.lit(0)))).alias("term")
+    joint = contexts.select("entity", "context").distinct().select("entity", terms).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    most = joint.groupBy("term").agg(F.max("together").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
+    beside = contexts.select("key", terms).distinct().groupBy("term").agg(F.count("*").alias("beside"))
+    likely = materialize(most.join(beside, "term").where(F.col("together") >= DISCLOSED * F.col("beside")))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     found = materialize(docs.select("key", F.explode(words).alias("term")).join(likely.select("term", "together"), "term").distinct())
     spread = found.groupBy("term").agg((F.first("together") / F.count("*")).alias("disclosed"))

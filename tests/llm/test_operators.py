@@ -75,6 +75,12 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert clean[5] == texts[5] and len(rows) == len(texts) + len(ODD) + 2
 
 
+def test_a_name_beside_several_identifiers_is_revealed(spark):
+    texts = [f"note{i} ana@example.com +33 1 23 45 67 89, 10.0.0.1, zorblax" for i in range(4)]
+    clean = [r["text"] for r in privacy.sanitise(documents(spark, texts)).collect() if r["doc_id"] is not None]
+    assert not any("zorblax" in text or "ana@" in text for text in clean)
+
+
 def test_packing_gives_back_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = tokenizers.Tokenizer.from_file(path)
