@@ -25,7 +25,7 @@ TERM = r"\p{L}[\p{L}0-9_]{3,}"
 CUT_WORDS = r"^[\p{L}0-9_]+|[\p{L}0-9_]+$"
 
 NEARBY = 60
-LEAST_CONTEXTS = 3
+LEAST_EVIDENCE = 1
 DISCLOSED = 0.5
 REMOVED = 0.9
 KINDS = ("email", "ip", "card", "phone")
@@ -63,9 +63,11 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms of the corpus that reveal an entity: ``key, term, disclosed`` per text with such a term.
 
     ``docs`` has a text's ``key``, its ``text`` and its ``entities`` (spans).  A
-    term reveals an entity when it stands within ``NEARBY`` characters of it in
-    ``LEAST_CONTEXTS`` different contexts or more, and at least a ``DISCLOSED``
-    share of the texts with the term are such contexts.  Copies of a context
+    term reveals an entity when at least a ``DISCLOSED`` share of the texts with
+    the term are contexts of the entity, different ones within ``NEARBY``
+    characters of it, and the number of contexts times that share is above
+    ``LEAST_EVIDENCE``: two contexts are enough for a term found nowhere else,
+    and one never is, as most words that occur once would pass.  Copies of a context
     count once.  That share can't exceed the one among the texts where the term
     stands beside any entity, so few terms need counting over the whole corpus.
     """
@@ -83,13 +85,15 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     whole = F.array_join(F.transform("context", lambda side: F.regexp_replace(side, CUT_WORDS, "")), " ")
     terms = F.explode(F.array_distinct(F.regexp_extract_all(whole, F.lit(TERM), F.lit(0)))).alias("term")
     joint = contexts.select("entity", "context").distinct().select("entity", terms).groupBy("entity", "term").agg(F.count("*").alias("together"))
-    most = joint.groupBy("term").agg(F.max("together").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
+    most = joint.groupBy("term").agg(F.max("together").alias("together")).where(F.col("together") > LEAST_EVIDENCE)
     beside = contexts.select("key", terms).distinct().groupBy("term").agg(F.count("*").alias("beside"))
     likely = materialize(most.join(beside, "term").where(F.col("together") >= DISCLOSED * F.col("beside")))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     found = materialize(docs.select("key", F.explode(words).alias("term")).join(likely.select("term", "together"), "term").distinct())
-    spread = found.groupBy("term").agg((F.first("together") / F.count("*")).alias("disclosed"))
-    return found.join(spread.where(F.col("disclosed") >= DISCLOSED), "term").select("key", "term", "disclosed")
+    share = F.least(F.first("together") / F.count("*"), F.lit(1.0))
+    spread = found.groupBy("term").agg(share.alias("disclosed"), (F.first("together") * share).alias("evidence"))
+    revealing = spread.where((F.col("disclosed") >= DISCLOSED) & (F.col("evidence") > LEAST_EVIDENCE))
+    return found.join(revealing, "term").select("key", "term", "disclosed")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def test_a_name_beside_several_identifiers_is_revealed(spark):
     assert not any("zorblax" in text or "ana@" in text for text in clean)
 
 
+def test_two_texts_are_enough_for_a_name_found_nowhere_else(spark):
+    texts = [f"note{i} ana@example.com zorblax" for i in range(2)] + ["bob@example.com quibbert", "plain text"]
+    clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(documents(spark, texts)).collect()}
+    assert "zorblax" not in clean[0] + clean[1] and "quibbert" in clean[2]
+
+
 def test_packing_gives_back_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = tokenizers.Tokenizer.from_file(path)
