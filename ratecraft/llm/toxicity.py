@@ -3,7 +3,8 @@
 Every word is the bag of its character n-grams, so a misspelling shares most of
 its vector with the word it hides.  A passage is the average of its words'
 vectors, put through a linear softmax; a document is as toxic as its worst
-passage, so a few insults in a long text are not averaged away.
+passage, so a few insults in a long text are not averaged away.  Passages
+overlap by half, so a short phrase lies whole in one wherever it stands.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SHARPNESS = 1.0
 LEAST_DOCUMENTS = 6
 LEAST_SURPRISE = 6.0
 PASSAGE_WORDS = 8
+HALF = PASSAGE_WORDS // 2
 WORD_LETTERS = 24
 GRAM_SIZES = (3, 4, 5)
 WORD = re.compile(rf"\w{{1,{WORD_LETTERS}}}")
@@ -56,8 +58,15 @@ def word_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def passages(words: int) -> np.ndarray:
-    """First words of a document's passages."""
-    return np.arange(0, max(words, 1), PASSAGE_WORDS)
+    """First words of a document's passages, each the middle of the one before."""
+    return np.arange(0, max(words, 1), HALF)
+
+
+def join_halves(halves: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Sum over each passage, given the sums from its first word to the next passage's and each passage's document."""
+    whole = halves.copy()
+    whole[:-1] += halves[1:] * (document[1:] == document[:-1])
+    return whole
 
 
 def drop_copies(texts: list[str]) -> list[int]:
@@ -131,13 +140,15 @@ def fit_gram_scores(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, fl
         direction = weights["classes"][:, 1] - weights["classes"][:, 0]
         per_gram = weights["grams"] @ direction
         word_score = np.bincount(rows, per_gram[gram], len(known)) * per_word
-        score = np.bincount(passage, word_score[word], len(first)) / PASSAGE_WORDS
+        score = join_halves(np.bincount(passage, word_score[word], len(first)), document) / PASSAGE_WORDS
         top = np.maximum.reduceat(score, first_passage)
         weight = np.exp(SHARPNESS * (score - top[document]))
         weight /= np.bincount(document, weight)[document]
         output = np.bincount(document, weight * score) + weights["bias"][1] - weights["bias"][0]
         error = (1 / (1 + np.exp(-np.clip(output, -50, 50))) - toxic) / len(texts)
-        to_word = np.bincount(word, (error[document] * weight / PASSAGE_WORDS)[passage], len(known)) * per_word
+        # A word counts in the passage that starts last before it and in the one before that.
+        to_half = join_halves((error[document] * weight / PASSAGE_WORDS)[::-1], document[::-1])[::-1]
+        to_word = np.bincount(word, to_half[passage], len(known)) * per_word
         to_gram = np.bincount(gram, to_word[rows], len(used))
         to_direction = weights["grams"].T @ to_gram
         gradients = {
@@ -174,8 +185,8 @@ def score_texts(texts: list[str], gram_scores: np.ndarray, bias: float) -> np.nd
     per_word = score_words([word for words in split for word in words], gram_scores)
     starts = np.cumsum(counts) - counts
     passage_starts = np.concatenate([passages(n) + at for n, at in zip(counts, starts)])
-    score = np.add.reduceat(per_word, passage_starts) / PASSAGE_WORDS
-    sizes = (counts + PASSAGE_WORDS - 1) // PASSAGE_WORDS
+    sizes = (counts + HALF - 1) // HALF
+    score = join_halves(np.add.reduceat(per_word, passage_starts), np.repeat(np.arange(len(texts)), sizes)) / PASSAGE_WORDS
     worst = np.maximum.reduceat(score, np.cumsum(sizes) - sizes)
     return 1 / (1 + np.exp(-np.clip(worst + bias, -50, 50)))
 

@@ -132,6 +132,13 @@ def test_misspelt_insults_are_found(spark):
     assert documents(spark, ODD).select(toxicity.toxicity(F.col("text"), nothing).alias("s")).where("s > 0.01").count() == 0
 
 
+def test_a_phrase_scores_the_same_wherever_it_stands():
+    scores = np.zeros(toxicity.BUCKETS, dtype=np.float32)
+    scores[toxicity.word_grams(np.array(["nitwit"], dtype="<U24"))[0]] = 10
+    found = toxicity.score_texts(["ox " * before + "nitwit " * 4 + "ox " * 9 for before in range(12)], scores, -3.0)
+    assert found == pytest.approx([found[0]] * 12) and found[0] > 0.5
+
+
 def test_duplicate_vectors_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(10, 16))
