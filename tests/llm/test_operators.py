@@ -36,6 +36,13 @@ def test_credentials_need_complementary_parts(spark):
     assert clean[0] == alone and "hunter2" not in clean[1] and clean[2] is None
 
 
+def test_bare_secrets_may_start_with_many_letters(spark):
+    # Made-up strings: the digit, the capital or the small letter comes late.
+    late = ["aB" * 25 + "7", "a7" * 25 + "B", "A7" * 25 + "b", "aB" * 25_000 + "7"]
+    rows = credentials.scan_secrets(documents(spark, [f"login: maria {secret}" for secret in late])).collect()
+    assert all([s["kind"] for s in r["linked"]] == ["account", "bare"] for r in rows if r["row"]["doc_id"] is not None)
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(1)
     texts = [*ODD]
