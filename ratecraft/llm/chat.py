@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.operators.ranking import global_row_number
+from ratecraft.sources.store import materialize
+
 ROLES = ("system", "user", "assistant")
 START = 3  # the state before any message
 FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
@@ -110,6 +113,26 @@ def render(before: int, after: int, action: str, text: str, final: bool) -> str:
     return part + CLOSE if final else part
 
 
+def cut_segments(turns: DataFrame) -> DataFrame:
+    """Conversations in segments of at most ``SEGMENT_TURNS`` turns: ``conv_id, segment, part, said``.
+
+    A segment is a range of turn numbers.  Where numbers repeat or are missing, a
+    range can hold any number of rows; those are ranked and cut into parts.
+    """
+    segment = F.floor(F.col("turn") / SEGMENT_TURNS).alias("segment")
+    turn = F.struct("turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said")
+    rows = turns.select("conv_id", segment, turn)
+    sizes = turns.select("conv_id", segment).groupBy("conv_id", "segment").agg(F.count("*").alias("rows"))
+    crowded = materialize(sizes.where(F.col("rows") > SEGMENT_TURNS).select(F.col("conv_id").alias("of"), F.col("segment").alias("at")))
+    same = F.col("conv_id").eqNullSafe(F.col("of")) & F.col("segment").eqNullSafe(F.col("at"))
+    ranked = global_row_number(rows.join(F.broadcast(crowded), same, "left_semi").distinct(), [F.col(c) for c in ("conv_id", "segment", "said")])
+    first = ranked.groupBy(F.col("conv_id").alias("of"), F.col("segment").alias("at")).agg(F.min("position").alias("first"))
+    part = F.floor((F.col("position") - F.col("first")) / SEGMENT_TURNS).alias("part")
+    parts = ranked.join(F.broadcast(first), same).select("conv_id", "segment", part, "said")
+    others = rows.join(F.broadcast(crowded), same, "left_anti").distinct().select("conv_id", "segment", F.lit(0).cast("long").alias("part"), "said")
+    return others.union(parts).groupBy("conv_id", "segment", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
+
+
 def repair_and_render(turns: DataFrame) -> DataFrame:
     """Repair and render ``turns(conv_id, turn, role, text)``: ``conv_id, position, turn, role, action, rendered``.
 
@@ -119,15 +142,12 @@ def repair_and_render(turns: DataFrame) -> DataFrame:
     in any case.  Null texts are empty, and rows without ``conv_id`` form one
     conversation.  A conversation may end with any role.
     """
-    segment = F.floor(F.col("turn") / SEGMENT_TURNS).alias("segment")
-    turn = F.struct("turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said")
-    once = turns.select("conv_id", segment, turn).distinct()
-    segments = once.groupBy("conv_id", "segment").agg(F.array_sort(F.collect_list("said")).alias("said"))
+    segments = cut_segments(turns)
     costs = _table_costs(F.transform("said", lambda s: s["role"]))
-    tables = segments.select("conv_id", "segment", costs.alias("costs"), F.size("said").alias("turns"))
-    whole = tables.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("segment", "costs", "turns"))).alias("tables"))
+    tables = segments.select("conv_id", "segment", "part", costs.alias("costs"), F.size("said").alias("turns"))
+    whole = tables.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("segment", "part", "costs", "turns"))).alias("tables"))
     plans = whole.select("conv_id", F.explode(_plan("tables")).alias("plan")).select(F.col("conv_id").alias("of"), "plan.*")
-    same = segments["conv_id"].eqNullSafe(plans["of"]) & segments["segment"].eqNullSafe(plans["at"])
+    same = segments["conv_id"].eqNullSafe(plans["of"]) & segments["segment"].eqNullSafe(plans["at"]) & (segments["part"] == plans["of_part"])
     return segments.join(plans, same).select("conv_id", "said", "offset", "first", "last", "final").mapInArrow(
         _render_segments, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position long, turn {turns.schema['turn'].dataType.simpleString()}, role string, action string, rendered string"
     )
@@ -141,11 +161,11 @@ def _plan(tables: str) -> Column:
     def plan(segments) -> list[dict]:
         offset, rows = 0, []
         for one, (first, last) in zip(segments, choose_ends([s["costs"] for s in segments])):
-            rows.append({"at": one["segment"], "offset": offset, "first": first, "last": last, "final": len(rows) == len(segments) - 1})
+            rows.append({"at": one["segment"], "of_part": one["part"], "offset": offset, "first": first, "last": last, "final": len(rows) == len(segments) - 1})
             offset += one["turns"]
         return rows
 
-    return F.pandas_udf(lambda batch: batch.map(plan), "array<struct<at:long,offset:long,first:int,last:int,final:boolean>>")(tables)
+    return F.pandas_udf(lambda batch: batch.map(plan), "array<struct<at:long,of_part:long,offset:long,first:int,last:int,final:boolean>>")(tables)
 
 
 def _render_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -186,3 +186,13 @@ def test_chat_renders_once_per_turn(spark):
     first = "".join(r["rendered"] for r in rows if r["conv_id"] == 1)
     assert first == "<|im_start|>user\nhi\nthere<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert rows[-1]["rendered"].count("<|im_end|>") == rows[-1]["rendered"].count("<|im_start|>")
+
+
+def test_turns_without_number_fill_no_segment_beyond_its_limit(spark):
+    # Made-up turns: most have neither a conversation nor a number.
+    said = [(None, None, ("user", "assistant")[i % 2], f"text {i:04}") for i in range(1300)]
+    table = spark.createDataFrame([*said, said[0], (None, 0, "user", "last"), (1, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
+    assert chat.cut_segments(table).agg(F.max(F.size("said"))).first()[0] <= chat.SEGMENT_TURNS
+    rows = chat.repair_and_render(table).where("conv_id is null").orderBy("position").collect()
+    texts = [*(text for *_, text in sorted(said, key=lambda s: s[2:])), "last"]
+    assert [r["position"] for r in rows] == list(range(1301)) and all(text in r["rendered"] for text, r in zip(texts, rows))
