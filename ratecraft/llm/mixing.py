@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.sources.store import materialize
+
 BUCKETS = 1024
+LAST_DOCUMENTS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -90,14 +93,17 @@ def mix_documents(docs: DataFrame, size: Column, sources: Column, targets: dict,
     row is taken more than ``max_copies`` times.  Every document of a pattern
     gets the whole copies its words allow; the remainder goes to documents in a
     seeded order, passing over those too large for what is left.  Reruns agree.
+    To find them, documents are hashed into places.  Whole places are taken while
+    they fit, then single documents of the next places, ``LAST_DOCUMENTS`` or more.
 
     The driver holds one row per set of sources that occurs; all else is joins
     and aggregates.  Empty documents and empty tables give no words.
     """
     key = F.to_json(F.array_sort(F.array_distinct(sources)))
-    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BUCKETS))
-    keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("pattern"), place.alias("place"), sources.alias("sources"))
-    per_place = keyed.groupBy("pattern", "place").agg(F.sum("size").alias("words"), F.first("sources").alias("sources"))
+    order = F.xxhash64(F.lit(seed), "doc_id", "text")
+    place = F.pmod(order, F.lit(BUCKETS))
+    keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("pattern"), place.alias("place"), order.alias("order"), sources.alias("sources"))
+    per_place = keyed.groupBy("pattern", "place").agg(F.sum("size").alias("words"), F.count("*").alias("documents"), F.first("sources").alias("sources"))
     found = per_place.groupBy("pattern").agg(F.sum("words").alias("words"), F.first("sources").alias("sources")).orderBy("pattern").collect()
     patterns = {frozenset(row["sources"]): row["words"] for row in found}
     supplied = route_words(patterns, {s: round(words) for s, words in targets.items()}, max_copies)
@@ -106,16 +112,32 @@ def mix_documents(docs: DataFrame, size: Column, sources: Column, targets: dict,
     def choose(places: pd.DataFrame) -> pd.DataFrame:
         have, want = wanted[places["pattern"].iloc[0]]
         whole, left = divmod(want, have) if have else (0, 0)
-        copies = []
+        copies, rest, single = [], [], 0
         places = places.sort_values("place")
-        for words in places["words"]:
-            extra = 0 < words <= left
+        for words, documents in zip(places["words"], places["documents"]):
+            extra = not single and 0 < words <= left
             left -= words * extra
+            split = not extra and words > 0 and left > 0 and single < LAST_DOCUMENTS
+            single += documents * split
             copies.append(whole + extra)
-        return places[["pattern", "place"]].assign(copies=copies)
-
-    chosen = per_place.select("pattern", "place", "words").groupBy("pattern").applyInPandas(choose, "pattern string, place long, copies int")
-    return keyed.join(chosen, ["pattern", "place"]).select("row", "size", "copies")
+            rest.append(left * split)
+        return places[["pattern", "place"]].assign(copies=copies, rest=rest)
+
+    def fill(documents: pd.DataFrame) -> pd.DataFrame:
+        left, taken = documents["rest"].iloc[0], []
+        documents = documents.sort_values(["place", "order"])
+        for words in documents["words"]:
+            taken.append(0 < words <= left)
+            left -= words * taken[-1]
+        return documents.loc[taken, ["pattern", "order"]].assign(extra=1)
+
+    by_pattern = per_place.select("pattern", "place", "words", "documents").groupBy("pattern")
+    chosen = materialize(by_pattern.applyInPandas(choose, "pattern string, place long, copies int, rest long"))
+    split = keyed.select("pattern", "place", "order", "size").join(F.broadcast(chosen.where("rest > 0")), ["pattern", "place"])
+    last = split.groupBy("pattern", "place", "order").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+    singles = materialize(last.groupBy("pattern").applyInPandas(fill, "pattern string, order long, extra int"))
+    copies = F.col("copies") + F.coalesce("extra", F.lit(0))
+    return keyed.join(chosen, ["pattern", "place"]).join(F.broadcast(singles), ["pattern", "order"], "left").select("row", "size", copies.alias("copies"))
 
 
 def source_targets(docs: DataFrame, size: Column, weights: Sequence[float], max_copies: int) -> dict[str | None, tuple[int, float]]:

@@ -74,6 +74,15 @@ def test_overlapping_sources_share_the_words():
     assert mixing.capped_targets([10, 10, 80], [1, 1, 1], 3)[:2] == [30, 30]
 
 
+def test_the_last_words_come_from_single_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKETS", 2)
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('a b c d ', id) as text")
+    mixed = mixing.mix_documents(docs, mixing.word_count(F.col("text")), F.array(F.lit("a")), {"a": 20_005}, 3, seed=0)
+    empty = mixing.mix_documents(docs, F.lit(0), F.array(F.lit("a")), {"a": 5}, 3, seed=0)
+    assert empty.agg(F.max("copies")).first()[0] == 0
+    assert mixed.agg(F.count("*"), F.sum(F.col("size") * F.col("copies")), F.min("copies"), F.max("copies")).first()[:] == (3000, 20_005, 1, 2)
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark):
     texts = [f"note{i} mail ana@example.com zorblax thing{i}" for i in range(4)] + [f"mail thing{i} only" for i in range(9)]
     rows = privacy.sanitise(documents(spark, [*texts, *ODD])).collect()
