@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import chat, credentials, embedding_duplicates, minhash, mixing, packing, privacy, token_counts, topk, toxicity
+from ratecraft.llm import chat, collocations, credentials, embedding_duplicates, exact_copies, minhash, mixing, packing, privacy, token_counts, topk, toxicity
 from ratecraft.llm.spans import count_kind, joined
 from ratecraft.sources.store import materialize
 
@@ -21,6 +21,7 @@ QUERY_EVERY = 20
 VECTOR_SCALE = 64
 BEST = 20
 SAME_VECTOR = 0.98
+BEST_PHRASES = 2000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -120,3 +121,13 @@ def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation turn with its repaired role and its part of the rendered conversation."""
     return chat.repair_and_render(read(spark, data_dir, "conversations"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language, with the counts behind their scores."""
+    return collocations.find_collocations(read(spark, data_dir, "documents"), BEST_PHRASES)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents with the same text of every document, and the one that each group keeps."""
+    return exact_copies.find_copies(read(spark, data_dir, "documents"))
