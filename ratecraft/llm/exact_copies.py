@@ -69,6 +69,7 @@ def find_copies(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     none = F.array().cast("array<struct<position:int,number:long>>")
     listed = recipes.join(materialize(completed), "row", "left").select("row", "doc_id", "text_sha256", F.col("recipe.id").alias("ids"), F.coalesce("numbers", none).alias("numbers"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
-    groups = listed.groupBy("ids", "numbers").agg(first, F.count("*").alias("group_size"))
+    # Written first, so that the join can split the rows of a very large group.
+    groups = materialize(listed.groupBy("ids", "numbers").agg(first, F.count("*").alias("group_size")))
     kept = (F.col("row") == F.col("first.row")).alias("kept")
     return listed.join(groups, ["ids", "numbers"]).select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", kept, "text_sha256")
