@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
