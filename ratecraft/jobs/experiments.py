@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecraft.jobs._common import dev, rounded
 from ratecraft.operators import split
 from ratecraft.plans import evaluate
+from ratecraft.sources.store import materialize
 
 # Seed of the experiment split and salt of the holdout split.
 SPLIT_SEED = 42
@@ -31,8 +32,8 @@ def split_complement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equalize_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """rating_id of the test half cut to the size of the training half."""
-    drawn = split.stratified_split(dev(spark, data_dir), 0.5, SPLIT_SEED)
-    return split.equalize_split(drawn).select("rating_id")
+    drawn = split.stratified_split(dev(spark, data_dir).select("rating_id", "rating"), 0.5, SPLIT_SEED)
+    return split.equalize_split(materialize(drawn)).select("rating_id")
 
 
 def _halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

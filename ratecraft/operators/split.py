@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import is_usable_rating
-from ratecraft.operators.ranking import global_row_number
 from ratecraft.operators.spread import spread
 from ratecraft.sources.store import materialize
 
@@ -33,6 +32,8 @@ ROWS_PER_BUCKET = 1000
 # Largest number of rows per stratum that the final ranking window may hold.
 EDGE_LIMIT = 1_000_000
 CUT_SCHEMA = "stratum int, _cut_prefix string, _cut_before bigint, _need bigint, _edge bigint"
+# Ranges into which the search for the n-th smallest key divides the keys at a time.
+KEY_RANGES = 4096
 # Quantiles whose distinct values are the stratum breaks.
 STRATUM_QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # At most len(STRATUM_QUANTILES) - 1 strata.
@@ -191,16 +192,37 @@ def split_complement(split: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_test"))
 
 
+def nth_smallest(df: DataFrame, key: str, n: int) -> int:
+    """The ``n``-th smallest value of a whole-number column, counted from 1, without sorting.
+
+    The values are counted in KEY_RANGES equal ranges; the range in which the
+    count reaches ``n`` is divided in turn until it holds a single value.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    while low < high:
+        width = (high - low) // KEY_RANGES + 1
+        inside = df.filter(F.col(key).between(low, high))
+        counts = inside.groupBy(F.expr(f"({key} - {low}) div {width}").alias("at")).count().collect()
+        for at, count in sorted(counts):
+            if n <= count:
+                break
+            n -= count
+        low += at * width
+        high = min(high, low + width - 1)
+    return low
+
+
 def equalize_split(split: DataFrame, key: str = "rating_id") -> DataFrame:
-    """The drawn rows cut to min(n_test, n_train): those with the smallest ``key``."""
+    """The drawn rows cut to min(n_test, n_train): those with the smallest ``key``.
+
+    ``split`` is read several times, so pass a stored draw.
+    """
     test = split.filter(F.col("is_test"))
     sizes = {row["is_test"]: row["count"] for row in split.groupBy("is_test").count().collect()}
     n_test, keep = sizes.get(True, 0), min(sizes.get(True, 0), sizes.get(False, 0))
     if keep in (0, n_test):
         return test.filter(F.lit(keep > 0))
-    ranked = global_row_number(test.select(key), [F.col(key).asc()], "_rank")
-    last = ranked.filter(F.col("_rank") == keep).first()[key]
-    return test.filter(F.col(key) <= last)
+    return test.filter(F.col(key) <= nth_smallest(test, key, keep))
 
 
 def experiment_halves(df: DataFrame, p: float = 0.5, seed: int = 42, key: str = "rating_id") -> tuple[DataFrame, DataFrame]:

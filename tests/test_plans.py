@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.jobs import experiments, holdout, summary
 from ratecraft.operators.joins import left_join_null_safe
+from ratecraft.operators.ranking import popularity_order
 from ratecraft.plans.effects import ITEM, fit_additive
 
 
@@ -32,8 +33,12 @@ def test_split_windows_are_partitioned(spark, sf0001):
 
 
 def test_popularity_rank_uses_sorted_partitions(spark, sf0001):
-    plan = plan_of(summary.items_by_popularity(spark, sf0001))
-    assert "rangepartitioning" in plan
+    # The sort is behind a written table, so it is planned here by itself: every
+    # window left in the query ranks the one row per sorted partition.
+    ranked = summary.items_by_popularity(spark, sf0001)
+    assert "rangepartitioning" in plan_of(summary.group_count(spark, sf0001).orderBy(*popularity_order()))
+    windows = re.findall(r"windowspecdefinition\(([^,)]*)", plan_of(ranked))
+    assert windows and all(order.startswith("_part") for order in windows)
 
 
 def test_hot_movie_join_is_split(spark):

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from ratecraft.operators import split as split_module
-from ratecraft.operators.split import equalize_split, experiment_halves, holdout_split, stratified_split
+from ratecraft.operators.split import equalize_split, experiment_halves, holdout_split, nth_smallest, stratified_split
 from ratecraft.sources.tables import load_ratings
 
 
@@ -71,3 +71,10 @@ def test_draw_does_not_depend_on_bucket_sizes(spark, sf001, monkeypatch):
         monkeypatch.setattr(split_module, "EDGE_LIMIT", edge)
         got = stratified_split(df, 0.5, 42).select("rating_id", "stratum", "is_test")
         assert sorted(got.collect()) == want_rows
+
+
+def test_nth_smallest_key_is_found_among_gaps_and_repeats(spark, monkeypatch):
+    monkeypatch.setattr(split_module, "KEY_RANGES", 3)
+    keys = sorted([-(2**40), -5, 0, 0, 7, 7, 7, 8, 1_000, 2**50, 2**50 + 1])
+    df = spark.createDataFrame([(k,) for k in keys], "rating_id long")
+    assert [nth_smallest(df, "rating_id", n) for n in range(1, len(keys) + 1)] == keys
