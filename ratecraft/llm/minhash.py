@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecraft.llm.batches import small_batches
 from ratecraft.llm.components import connected_components
 from ratecraft.sources.store import materialize
 
@@ -106,7 +107,7 @@ def summarise(docs: DataFrame, words: int) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [describe(shingle_set(text or "", words)) for text in batch.column("text").to_pylist()]
             classes, sizes, bands, sketches = zip(*rows) if rows else ([], [], [], [])
             columns = [
@@ -162,6 +163,36 @@ def different_bits(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
+def pairs_by_rare_shingles(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of a stray and a class with another root that can be similar enough; no such pair is left out.
+
+    ``members`` holds ``class, root, stray, text``.  Two sets of given sizes must
+    share so many shingles that, with each sorted from rare to frequent, they
+    share one among the few that remain before that number.  Those of a stray
+    are mostly its own, so copies that lie just below the limit rarely meet.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = [shingle_set(text, words).view(np.int64) for text in batch.column("text").to_pylist()]
+            columns = [*(batch.column(name) for name in ("class", "root", "stray")), pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "root", "stray", "shingles"])
+
+    listed = materialize(members.select("class", "root", "stray", "text").mapInArrow(read, "class long, root long, stray boolean, shingles array<long>"))
+    each = listed.select("class", "root", "stray", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    ordered = each.join(each.groupBy("shingle").count(), "shingle").groupBy("class", "root", "stray", "size").agg(by_rarity.alias("ordered"))
+    first = F.slice("ordered", 1, F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int"))
+    rare = ordered.select("class", "root", "stray", "size", F.posexplode(first).alias("place", "one")).withColumn("shingle", F.col("one.shingle")).drop("one")
+    rare = materialize(rare)
+
+    other = rare.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("class", "root", "size", "place")])
+    common = F.expr(f"({percent} * (size + other_size) + {99 + percent}) div {100 + percent}")
+    possible = (F.col("place") <= F.col("size") - common) & (F.col("other_place") <= F.col("other_size") - common)
+    met = rare.where("stray").join(other, "shingle").where((F.col("root") != F.col("other_root")) & possible)
+    return met.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group near-duplicate texts: ``doc_id, key, n_shingles, component_id`` per row of ``docs``.
 
@@ -175,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILA
     Every candidate is first compared with two classes of its bucket, the
     smallest and one that differs between bands, so a large group costs a few
     comparisons a member.  Members of a bucket that are still in different
-    groups are then compared with each other, so no link between groups is lost.
+    groups are then compared wherever their rare shingles allow a link, so no
+    link between groups is lost.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     read = materialize(summarise(texts, words))
@@ -205,15 +237,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = SIMILA
     # A bucket of two has been compared in full.
     placed = shared.where("n > 2").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     split = placed.groupBy("band").agg(F.mode("root").alias("main"), F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
-    members = placed.join(split, "band").where("class <> low and class <> high")
-    members = materialize(members.join(classes.select("class", "sketch", "bands"), "class"))
-    strays = members.where("root <> main")
-    others = members.select("band", F.col("class").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
-    across = (F.col("root") != F.col("other_root")) & (different_bits("sketch", "other_sketch") <= most_different_bits(percent))
-    # Two classes often share several bands; the smallest of these gives the pair.
-    once = strays["band"] == F.array_min(F.array_intersect("bands", "other_bands"))
-    missed = strays.join(others, (strays["band"] == others["band"]) & across & once)
-    missed = missed.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    members = placed.join(split, "band").groupBy("class", "root").agg(F.max(F.col("root") != F.col("main")).alias("stray"))
+    missed = pairs_by_rare_shingles(members.join(candidates, "class"), words, percent)
     more = materialize(confirm(missed, candidates, words, percent))
     if not more.isEmpty():
         roots = materialize(connected_components(links.union(more)))

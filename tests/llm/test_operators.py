@@ -53,6 +53,12 @@ def test_near_duplicates_match_brute_force(spark):
             for at in draw.sample(range(120), changes):
                 copy[at] = f"x{draw.randrange(500)}"
             texts.append(" ".join(copy))
+    # Many copies of one text that lie just above and just below the limit.
+    for _ in range(80):
+        copy = [f"v{at}" for at in range(120)]
+        for at in draw.sample(range(120), draw.randrange(3, 9)):
+            copy[at] = f"x{draw.randrange(500)}"
+        texts.append(" ".join(copy))
     words = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(w[i : i + 2]) for i in range(max(1, len(w) - 1))} if w else set() for w in words]
     root = list(range(len(texts)))
