@@ -38,14 +38,16 @@ def search_block(k: int, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFr
         return pd.DataFrame(columns=["query", "query_id", "vec_id", "score"], dtype="int64")
     wanted, found = as_matrix(queries["vector"]), []
     vectors, ids, numbers = as_matrix(rows["vector"]), rows["vec_id"].to_numpy(), rows["row"].to_numpy()
-    bounds = [segment_statistics(wanted, n) @ segment_statistics(vectors, n).T for n in SEGMENTS]
+    statistics = [(segment_statistics(wanted, n), segment_statistics(vectors, n)) for n in SEGMENTS]
+    bounds = statistics[0][0] @ statistics[0][1].T
     for at, (number, query_id) in enumerate(zip(queries["row"], queries["vec_id"])):
         others = np.nonzero(numbers != number)[0]
-        coarse = bounds[0][at][others]
+        coarse = bounds[at][others]
         likely = others[np.argpartition(-coarse, k - 1)[:k]] if len(others) > k else others
         least = (vectors[likely] @ wanted[at]).min(initial=np.inf) if len(others) > k else -np.inf
-        for bound in bounds:
-            others = others[bound[at][others] >= least - 0.5]
+        others = others[coarse >= least - 0.5]
+        for asked, known in statistics[1:]:
+            others = others[known[others] @ asked[at] >= least - 0.5]
         score = vectors[others] @ wanted[at]
         best = np.argsort(-score, kind="stable")[:k]
         found.append(pd.DataFrame({"query": number, "query_id": query_id, "vec_id": ids[others[best]], "score": score[best].astype(np.int64)}))
@@ -68,7 +70,8 @@ def top_k(vectors: DataFrame, every: int, scale: int, k: int) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("vector"))
     rows = materialize(rows.select("*", F.size("vector").alias("length"), F.monotonically_increasing_id().alias("row")))
-    queries = rows.where(F.col("vec_id") % every == 0)
+    # A table of their own: Spark mixes up the columns of two sides that read the same one.
+    queries = materialize(rows.where(F.col("vec_id") % every == 0))
     n_rows, n_queries = rows.count(), queries.count()
     of_rows, of_queries = -(-n_rows // ROW_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

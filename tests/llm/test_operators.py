@@ -138,7 +138,8 @@ def test_top_k_matches_brute_force(spark):
         for q in range(0, 120, 20)
         for rank, (score, i) in enumerate(sorted((-(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5])
     }
-    assert {tuple(r) for r in topk.top_k(table, 20, 64, 5).collect()} == expected
+    found = topk.top_k(table, 20, 64, 5)
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
 
 
 def test_misspelt_insults_are_found(spark):
