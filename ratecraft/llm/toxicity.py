@@ -115,10 +115,10 @@ def fit_gram_scores(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, fl
     """
     kept = drop_copies(texts)
     texts, toxic = [texts[place] for place in kept], toxic[kept]
-    split = [WORD.findall(text.lower()) or [""] for text in texts]
-    counts = np.array([len(words) for words in split])
-    word, known = pd.factorize(np.array([word for words in split for word in words], dtype=object))
-    grams, filled = word_grams(known.astype(f"<U{WORD_LETTERS}"))
+    numbers: dict[str, int] = {}
+    numbered = [np.array([numbers.setdefault(word, len(numbers)) for word in WORD.findall(text.lower()) or [""]]) for text in texts]
+    counts, word, known = np.array([len(words) for words in numbered]), np.concatenate(numbered), np.array(list(numbers), dtype=f"<U{WORD_LETTERS}")
+    grams, filled = word_grams(known)
     per_word = 1.0 / np.maximum(filled.sum(axis=1), 1)
     filled &= telling_grams(np.repeat(np.arange(len(texts)), counts), word, grams, filled, toxic)[grams]
     rows, (used, gram) = np.nonzero(filled)[0], np.unique(grams[filled], return_inverse=True)
