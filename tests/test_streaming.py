@@ -8,8 +8,10 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.schema import FEED_SCHEMA
+from ratecraft.sources import buckets
 from ratecraft.sources.store import input_tag
 from ratecraft.sources.tables import load_feed
 from ratecraft.streaming import feed
@@ -86,7 +88,22 @@ SECOND = [
     (3, 7, 11, "delete", None, DAY + 5, datetime(1970, 1, 2, 1)),
     (4, 8, 10, "rate", 2.5, 300, datetime(1970, 1, 3, 1)),
 ]
+
+
+def model_error(spark, folder, root):
+    """The daily error of a made-up model: 3 stars, half a star more for movie 10 and a quarter for user 7 on genre A."""
+    movies = spark.createDataFrame([(10, "A")], "movie_id long, genres string")
+    effects = [(0, None, None, None, 9, 3.0), (1, 10, None, None, 5, 0.5), (3, None, 7, "A", 5, 0.25), (3, None, 7, None, 5, 99.0)]
+    model = spark.createDataFrame(effects, "stage int, movie_id long, user_id long, genres string, n long, effect double")
+    return feed.stream_model_error(spark, folder, movies, model, root)
+
+
 JOBS = {
+    model_error: (
+        ["cast(day as string)", "n", "mean_error"],
+        [("1970-01-01", 2, 0.125)],
+        [("1970-01-01", 3, -0.25)],
+    ),
     feed.stream_feed_counts: (
         ["movie_id", "n_rate", "n_update", "n_delete", "n_events"],
         [(10, 1, 0, 0, 1), (11, 1, 0, 0, 1)],
@@ -138,3 +155,23 @@ def test_tags_of_remote_paths_do_not_depend_on_the_working_directory(tmp_path, m
     monkeypatch.chdir(tmp_path)
     assert input_tag("s3a://bucket/feed") == before[0]
     assert input_tag("feed") != before[1]
+
+
+def test_a_small_delivery_rewrites_few_buckets_and_half_a_version_is_never_seen(spark, scratch):
+    table = tempfile.mkdtemp(prefix="buckets-", dir=scratch)
+    row = "key long, value string, removed boolean"
+    change = lambda rows, version: buckets.upsert(spark.createDataFrame(rows, row), table, ["key"], version, F.col("removed"))
+    read = lambda: {r["key"]: r["value"] for r in buckets.read_table(spark, table, spark.createDataFrame([], row).schema).collect()}
+    change([(key, "old", False) for key in range(500)], 0)
+    first = buckets.current_buckets(spark, table)
+    change([(3, "new", False), (4, "gone", True)], 1)
+    second = buckets.current_buckets(spark, table)
+    want = {key: "old" for key in range(500) if key != 4} | {3: "new"}
+    assert read() == want and len(first) == buckets.BUCKETS and 1 <= sum(first[b] != second[b] for b in first) <= 2
+    # Version 2 has written its rows but not its index: readers stay with version 1, and a second try gives version 2.
+    spark.createDataFrame([(3, "half", False, 0)], f"{row}, bucket int").write.partitionBy("bucket").parquet(os.path.join(table, "data", "v=2"))
+    assert read() == want
+    change([(key, None, True) for key in range(500)], 2)
+    assert read() == {}
+    change([(7, "back", False)], 3)
+    assert read() == {7: "back"}
