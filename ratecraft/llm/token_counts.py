@@ -41,22 +41,30 @@ class TokenCounter:
         if len(text) <= self.chunk or not self.splits_at_blanks:
             return len(self.model.encode(text))
         data = text.encode()
-        total, joined, low, high = 0, 0, 0, character_start(data, self.chunk)
+        letters = np.frombuffer(data, dtype=np.uint8)
+        # The only places where chunks may be joined.
+        blanks = np.flatnonzero((letters[1:] == 32) & (letters[:-1] > 32)) + 1
+        total, joined, low, high, step = 0, 0, 0, character_start(data, self.chunk), self.chunk
         starts = self.starts(data, low, high)
         while high < len(data):
-            overlap, splice, until = self.overlap, None, character_start(data, high + self.chunk)
+            until, splice, overlap = character_start(data, high + step), None, self.overlap
+            open_blanks = blanks[np.searchsorted(blanks, joined, side="right") : np.searchsorted(blanks, high)]
             while splice is None:
-                following_low = max(low, character_start(data, high - overlap))
+                # An overlap without a blank is of no use, so it reaches back beyond the last one at once.
+                reach = int(open_blanks[-1]) - overlap if len(open_blanks) else low
+                following_low = max(low, character_start(data, reach))
                 following = self.starts(data, following_low, until)
                 if following_low == low:
                     break
-                common = np.intersect1d(starts, following)
-                stable = (at for at in common[::-1].tolist() if data[at] == 32 and data[at - 1] > 32)
-                splice = next((at for at in stable if at > max(following_low, joined)), None)
+                stable = np.intersect1d(np.intersect1d(starts, following), open_blanks)
+                splice = int(stable[-1]) if len(stable) and stable[-1] > following_low else None
                 overlap *= 2
-            if splice is not None:
+            if splice is None:
+                # Both chunks were encoded as one; longer steps keep the work on a text without blanks linear.
+                step *= 2
+            else:
                 total += int(((starts >= joined) & (starts < splice)).sum())
-                joined, low = splice, following_low
+                joined, low, step = splice, following_low, self.chunk
             starts, high = following, until
         return total + int((starts >= joined).sum())
 
