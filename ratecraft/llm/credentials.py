@@ -33,7 +33,7 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     hexadecimal or bare), bare strings an access key id, account or endpoint.
     Both sides of that join lie in one document, so it runs inside the row and
     nothing is shuffled.  Spans are ``struct<start, rank, kind, end>``, sorted.
-    A null or empty text has none.
+    A null or empty text has none; repeated rows each get their own result row.
     """
     text = F.col("row.text")
     found = docs.select(F.struct("*").alias("row")).select(
@@ -47,12 +47,12 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     places = found.select("*", F.concat("access", "account", "endpoint").alias("places"))
     # Bare strings matter only beside a place to use them, so most texts are never searched for them.
     bare = F.when(F.size("places") > 0, find_spans(text, BARE)).otherwise(F.array().cast(SPANS))
-    parts = places.select("*", F.filter(bare, lambda s: _near(s, "places", scope)).alias("bare"))
+    parts = places.select("*", bare.alias("candidates")).select("*", near(F.col("candidates"), F.col("places"), scope).alias("bare"))
     parts = parts.select("*", F.concat("assign", "hex", "bare").alias("secrets"))
     strong = F.concat(named(F.col("assign"), "assign", 0), named(F.col("access"), "access", 1), named(F.col("hex"), "hex", 2))
     linked = F.concat(
-        named(F.filter("account", lambda s: _near(s, "secrets", scope)), "account", 3),
-        named(F.filter("endpoint", lambda s: _near(s, "secrets", scope)), "endpoint", 4),
+        named(near(F.col("account"), F.col("secrets"), scope), "account", 3),
+        named(near(F.col("endpoint"), F.col("secrets"), scope), "endpoint", 4),
         named(F.col("bare"), "bare", 5),
     )
     return parts.select("row", F.array_sort(strong).alias("strong"), F.array_sort(linked).alias("linked"))
@@ -67,8 +67,3 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
 def _long_value(span: Column) -> Column:
     return F.char_length(F.regexp_extract(span["hit"], ASSIGN, 1)) >= 8
-
-
-def _near(span: Column, others: str, distance: int) -> Column:
-    # Counting first keeps Spark from inlining the search for ``others`` into the loop over spans.
-    return (F.size(others) > 0) & near(span, F.col(others), distance)
