@@ -114,6 +114,11 @@ JOBS = {
         [("1970-01-01", 2, 0)],
         [("1970-01-01", 2, 1), ("1970-01-02", 1, 0)],
     ),
+    feed.rating_history: (
+        ["user_id", "movie_id", "valid_from", "coalesce(valid_to, -1)", "rating", "event_id"],
+        [(7, 10, 100, -1, 4.0, 1), (7, 11, 200, -1, 3.0, 2)],
+        [(7, 10, 100, -1, 4.0, 1), (7, 11, 200, DAY + 5, 3.0, 2), (8, 10, 300, -1, 2.5, 4)],
+    ),
     feed.ingest_rating_feed: (
         ["user_id", "movie_id", "rating", "event_id"],
         [(7, 10, 4.0, 1), (7, 11, 3.0, 2)],
