@@ -39,10 +39,7 @@ def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalized_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = dev(spark, data_dir)
-    counts = agg.support_penalty(agg.support_counts(df), 0.9)
-    model = fit_additive(df, {"m": (ITEM_PENALIZED,)})
-    out = model.effect_table("m", 1).join(counts.select("movie_id", "penalty"), "movie_id")
+    out = agg.support_penalty(_single(spark, data_dir, ITEM_PENALIZED), 0.9)
     return rounded(out.select("movie_id", "n", "penalty", "effect"), "penalty", "effect")
 
 
@@ -70,12 +67,8 @@ def support_penalty(spark: SparkSession, data_dir: str, factor: float = 0.9) ->
 
 
 def shrink_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = dev(spark, data_dir)
-    counts = agg.support_penalty(agg.support_counts(df), 0.9)
-    plain = fit_additive(df, {"m": (ITEM,)}).effect_table("m", 1)
-    out = plain.join(counts.select("movie_id", "penalty"), "movie_id").select(
-        "movie_id", "effect", "penalty", (F.col("effect") * F.col("penalty")).alias("shrunk")
-    )
+    plain = agg.support_penalty(_single(spark, data_dir, ITEM), 0.9)
+    out = plain.select("movie_id", "effect", "penalty", (F.col("effect") * F.col("penalty")).alias("shrunk"))
     return rounded(out, "effect", "penalty", "shrunk")
 
 

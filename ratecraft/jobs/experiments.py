@@ -67,6 +67,12 @@ def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(evaluate.tune_penalty(train, test), "rmse")
 
 
+def tune_penalty_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error by which movies count as rarely rated and how strongly their effect is shrunk."""
+    train, test = _halves(spark, data_dir)
+    return rounded(evaluate.tune_penalty_cutoff(train, test), "rmse")
+
+
 def predictor_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _halves(spark, data_dir)
     return rounded(evaluate.predictor_subset_search(train, test), "rmse")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.columns import SECONDS_PER_DAY, epoch_to_utc_date, is_half_star, rating_year
 from ratecraft.jobs._common import dev, rounded
 from ratecraft.operators import aggregates as agg
+from ratecraft.operators.joins import left_join_null_safe
 from ratecraft.operators.ranking import dense_index, global_row_number, popularity_order, top_k
 from ratecraft.plans import explore
 
@@ -100,15 +101,15 @@ def approx_distinct_users_by_genres(spark: SparkSession, data_dir: str) -> DataF
     """
     rows = dev(spark, data_dir).select("genres", "user_id")
     est = rows.groupBy("genres").agg(F.approx_count_distinct("user_id", DISTINCT_USERS_RSD).alias("approx"))
-    small = est.filter(F.col("approx") < EXACT_BELOW).select("genres")
+    small = est.filter(F.col("approx") < EXACT_BELOW).select(F.col("genres").alias("small"))
     exact = (
         rows.filter(F.col("user_id").isNotNull())
-        .join(small, "genres", "left_semi")
+        .join(small, F.col("genres").eqNullSafe(F.col("small")), "left_semi")
         .distinct()
         .groupBy("genres")
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return est.join(exact, "genres", "left").select(
+    return left_join_null_safe(est, exact, ["genres"]).select(
         "genres",
         F.when(F.col("approx") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0)))
         .otherwise(F.col("approx"))

@@ -4,7 +4,7 @@ A model predicts ``mu + e_1 + ... + e_k``: ``mu`` is the mean training label
 and each stage's effect is, per group of its key columns, the mean of what the
 label less ``mu`` and the earlier effects leaves, optionally divided by a
 constant and optionally shrunk by a factor for groups rated less often than
-the median group.  Each stage is fitted once, in order.  An effect whose key
+the median group (or another quantile).  Each stage is fitted once, in order.  An effect whose key
 was not seen in training counts as 0; predictions are not clipped.
 
 ``fit_additive`` fits many models at once.  Their stage lists form a prefix
@@ -31,12 +31,17 @@ from ratecraft.sources.store import materialize
 
 @dataclass(frozen=True)
 class Stage:
-    """One effect: group keys, a divisor and an optional support penalty factor."""
+    """One effect: group keys, a divisor and an optional support penalty factor.
+
+    The penalty holds for groups with fewer rows than the ``cutoff`` quantile of
+    all groups' row counts.
+    """
 
     label: str
     keys: tuple[str, ...]
     divisor: float = 1.0
     penalty: float | None = None
+    cutoff: float = 0.5
 
 
 ITEM = Stage("item", ("movie_id",))
@@ -273,16 +278,17 @@ def fit_additive(
                 F.count(F.lit(1)).alias("n"),
                 *[F.avg(residual(n)).alias(f"_raw_{n.ident}") for n in members],
             )
-            median = None
-            if any(n.stage.penalty is not None for n in members):
-                median = agg.select(F.percentile(F.col("n").cast("double"), 0.5)).scalar()
+            cutoffs = {
+                q: agg.select(F.percentile(F.col("n").cast("double"), q)).scalar()
+                for q in sorted({n.stage.cutoff for n in members if n.stage.penalty is not None})
+            }
 
             def effect(n: _Node) -> Column:
                 e = F.col(f"_raw_{n.ident}")
                 if n.stage.divisor != 1.0:
                     e = e / F.lit(float(n.stage.divisor))
                 if n.stage.penalty is not None:
-                    e = e * F.when(F.col("n") < median, F.lit(float(n.stage.penalty))).otherwise(F.lit(1.0))
+                    e = e * F.when(F.col("n") < cutoffs[n.stage.cutoff], F.lit(float(n.stage.penalty))).otherwise(F.lit(1.0))
                 return e.alias(n.column)
 
             fitted = agg.select(*keys, "n", *[effect(n) for n in members])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import is_usable_rating
@@ -51,6 +51,8 @@ SUBSET_STAGES = (ITEM_PENALIZED, USER, GENRES, GENRES_USER_DAMPED)
 # Tuning grids.
 GENRE_USER_DIVISORS = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0)
 PENALTY_FACTORS = tuple(round(0.5 + 0.05 * i, 2) for i in range(11))
+PENALTY_CUTOFFS = (0.25, 0.5, 0.75, 0.9)
+CUTOFF_FACTORS = (0.5, 0.7, 0.9, 1.0)
 
 
 def rmse(df: DataFrame, prediction: str = "prediction", label: str = "rating") -> DataFrame:
@@ -136,32 +138,75 @@ def compare_models(train: DataFrame, test: DataFrame, models: Mapping[int, Seque
     return _best_flag(scores, "model", F.col("model"))
 
 
+def line_errors(scored: DataFrame, lines: Mapping[float, tuple[str, str]], weights: Mapping[float, float],
+                label: str = "rating") -> DataFrame:
+    """RMSE of predictions that are linear in a weight: ``line, setting, rmse``.
+
+    ``lines`` names each line's prediction columns at the weights 0 and 1, and
+    ``weights`` maps each reported setting to its weight.  The squared error is then quadratic in the weight, so three sums per line give
+    the error at every weight, however fine the grid.
+    """
+    ok = is_usable_rating(label)
+    sums = []
+    for at_0, at_1 in lines.values():
+        error, slope = F.col(at_1) - F.col(label), F.col(at_1) - F.col(at_0)
+        sums.append(F.struct(*[F.avg(F.when(ok, term)).alias(name) for name, term in
+                               (("ee", error * error), ("es", error * slope), ("ss", slope * slope))]))
+    one = scored.agg(*[total.alias(f"_line_{i}") for i, total in enumerate(sums)])
+
+    def at(i: int, weight: float) -> Column:
+        s, step = F.col(f"_line_{i}"), F.lit(float(weight) - 1.0)
+        return F.sqrt(F.greatest(s["ee"] + 2 * step * s["es"] + step * step * s["ss"], F.lit(0.0)))
+
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(float(line)).alias("line"), F.lit(float(setting)).alias("setting"), at(i, weight).alias("rmse"))
+        for i, line in enumerate(lines) for setting, weight in weights.items()
+    ])))
+
+
 def tune_genre_user_weight(train: DataFrame, test: DataFrame, divisors: Sequence[float] = GENRE_USER_DIVISORS,
                            label: str = "rating") -> DataFrame:
     """Model 3 with the (genres, user) stage divided by each w: rmse and is_best (ties to smaller w)."""
-    specs = {
-        f"w{i}": (ITEM_PENALIZED, USER, Stage("genres_user", ("genres", "user_id"), divisor=float(w)))
-        for i, w in enumerate(divisors)
+    fitted = fit_additive(train, {"without": MODEL_PENALIZED_ITEM_USER, "whole": (*MODEL_PENALIZED_ITEM_USER, GENRES_USER)}, label)
+    pred = fitted.predict(test, {"without": "_without", "whole": "_whole"})
+    errors = line_errors(pred, {1.0: ("_without", "_whole")}, {w: 1.0 / w for w in divisors}, label)
+    return _best_flag(errors.select(F.col("setting").alias("divisor"), "rmse"), "divisor", F.col("divisor"))
+
+
+def _penalty_errors(train: DataFrame, test: DataFrame, cutoffs: Sequence[float], factors: Sequence[float], label: str) -> DataFrame:
+    """``cutoff, factor, rmse`` of model 2 for each pair.
+
+    Both of its stages are linear in the factor, so each cutoff needs only the
+    fit that drops the effects of rarely rated movies, beside the one that keeps all.
+    """
+    specs = {"kept": (ITEM, USER)} | {
+        f"dropped_{i}": (Stage("item", ITEM.keys, penalty=0.0, cutoff=float(q)), USER) for i, q in enumerate(cutoffs)
     }
-    fitted = fit_additive(train, specs, label)
-    pred = fitted.predict(test, {k: f"_p_{k}" for k in specs})
-    one = pred.agg(*rmse_columns(label, {k: f"_p_{k}" for k in specs}))
-    scores = _fan_out(one, [(float(w), f"w{i}") for i, w in enumerate(divisors)], "double").withColumnRenamed("key", "divisor")
-    return _best_flag(scores, "divisor", F.col("divisor"))
+    pred = fit_additive(train, specs, label).predict(test, {name: f"_{name}" for name in specs})
+    errors = line_errors(pred, {q: (f"_dropped_{i}", "_kept") for i, q in enumerate(cutoffs)}, {f: f for f in factors}, label)
+    return errors.select(F.col("line").alias("cutoff"), F.col("setting").alias("factor"), "rmse")
 
 
 def tune_penalty(train: DataFrame, test: DataFrame, factors: Sequence[float] = PENALTY_FACTORS,
                  label: str = "rating") -> DataFrame:
     """Model 2 with the movie penalty set to each f: rmse and is_best (ties to larger f)."""
-    item, user = MODEL_PENALIZED_ITEM_USER
-    specs = {f"f{i}": (Stage(item.label, item.keys, penalty=float(f)), user) for i, f in enumerate(factors)}
-    fitted = fit_additive(train, specs, label)
-    pred = fitted.predict(test, {k: f"_p_{k}" for k in specs})
-    one = pred.agg(*rmse_columns(label, {k: f"_p_{k}" for k in specs}))
-    scores = _fan_out(one, [(float(f), f"f{i}") for i, f in enumerate(factors)], "double").withColumnRenamed("key", "factor")
+    scores = _penalty_errors(train, test, [0.5], factors, label).select("factor", "rmse")
     return _best_flag(scores, "factor", -F.col("factor"))
 
 
+def tune_penalty_cutoff(train: DataFrame, test: DataFrame, cutoffs: Sequence[float] = PENALTY_CUTOFFS,
+                        factors: Sequence[float] = CUTOFF_FACTORS, label: str = "rating") -> DataFrame:
+    """Model 2 for each pair of cutoff and factor: ``cutoff, factor, rmse, is_best``.
+
+    Movies with fewer ratings than the ``cutoff`` quantile over all movies have
+    their effect multiplied by ``factor``.  Errors equal to 9 decimals tie, to
+    the larger factor, then the smaller cutoff.
+    """
+    scores = _penalty_errors(train, test, cutoffs, factors, label)
+    order = F.struct(F.round("rmse", 9), -F.col("factor"), F.col("cutoff"))
+    return scores.withColumn("is_best", order == scores.select(F.min(order)).scalar())
+
+
 def predictor_subsets(stages: Sequence[Stage] = SUBSET_STAGES) -> dict[str, tuple[Stage, ...]]:
     """Every non-empty subset of ``stages``, in their order, named by labels joined with "+"."""
     out = {}
