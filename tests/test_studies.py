@@ -63,3 +63,19 @@ def test_taste_factors_stay_within_their_bounds(spark, sf001):
     known = holdout.validation_rmse(spark, sf001).first()
     assert row["n"] == known["n"] and row["rmse_additive"] == known["rmse"]
     assert row["rmse"] < row["rmse_mean"] and row["rmse"] <= 1.05 * row["rmse_additive"] and row["rmse"] != row["rmse_additive"]
+
+
+def test_best_pairs_of_blocks_include_those_over_all_movies(spark, sf0001):
+    scores = similar.centred_scores(load_ratings(spark, sf0001))
+    every, best = similar.common_products(scores, 5), similar.common_products(scores, 5, best=1)
+    assert 0 < best.count() < every.count() and best.select("a", "b", "n_common").exceptAll(every.select("a", "b", "n_common")).count() == 0
+    ranked = [similar.similar_movies(load_ratings(spark, sf0001), 3, size) for size in (5, 10**6)]
+    assert ranked[0].count() > 0 and ranked[0].exceptAll(ranked[1]).count() == 0 and ranked[1].exceptAll(ranked[0]).count() == 0
+
+
+def test_similar_movies_make_no_row_for_each_pair_of_a_users_movies(spark):
+    # Forty users who all rated the same sixty movies: 70,800 such pairs, but 1,770 pairs of movies.
+    rows = spark.range(2400).selectExpr("id as rating_id", "id % 40 as user_id", "id div 40 as movie_id", "1D + id * id % 7 % 5 as rating", "0L as ts", "'A' as genres")
+    plan = similar.common_products(similar.centred_scores(rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "FlatMapGroupsInArrow" in plan
+    assert similar.common_products(similar.centred_scores(rows)).count() == 1770
