@@ -79,3 +79,11 @@ def test_similar_movies_make_no_row_for_each_pair_of_a_users_movies(spark):
     plan = similar.common_products(similar.centred_scores(rows))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "FlatMapGroupsInArrow" in plan
     assert similar.common_products(similar.centred_scores(rows)).count() == 1770
+
+
+def test_ratings_are_dealt_out_once_and_narrow_for_all_test_years(spark, sf0001):
+    plan = backtest.yearly_backtest(load_ratings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    initial = plan.split("Initial Plan")[-1]
+    # One exchange of the ratings by user, and one of the totals; neither carries a yearly effect.
+    exchanges = [line for line in initial.splitlines() if " Exchange " in line]
+    assert len(exchanges) == 2 and sum("hashpartitioning(user_id" in line for line in exchanges) == 1
