@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -202,7 +204,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on a seeded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     At most ``SAMPLE_DOCUMENTS`` whole documents of up to ``SAMPLE_CHARACTERS``
-    characters are gathered; the fit doesn't grow with the corpus.  Rows with a
+    characters are gathered in one task; the fit doesn't grow with the corpus,
+    and only the finished model comes to Spark's driver.  Rows with a
     null text, id or label teach nothing; a document with several labels is
     toxic if one says so, and of several texts under one id one is taken.  Without examples of both classes every text scores 0.
     """
@@ -214,13 +217,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .collect()
+        .repartition(1)
+        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+        .select("text", F.col("toxic").cast("long").alias("toxic"))
     )
-    toxic = np.array([row["toxic"] for row in rows], dtype=np.int64)
-    if len(set(toxic.tolist())) < 2:
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            toxic += batch.column("toxic").to_pylist()
+        if len(set(toxic)) > 1:
+            gram_scores, bias = fit_gram_scores(texts, np.array(toxic, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array([gram_scores.tobytes()]), pa.array([bias])], names=["gram_scores", "bias"])
+
+    fitted = rows.mapInArrow(fit, "gram_scores binary, bias double").collect()
+    if not fitted:
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -50.0)
-    return ToxicityModel(*fit_gram_scores([row["text"] for row in rows], toxic))
+    return ToxicityModel(np.frombuffer(fitted[0]["gram_scores"], dtype=np.float32), fitted[0]["bias"])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

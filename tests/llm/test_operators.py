@@ -155,6 +155,19 @@ def test_misspelt_insults_are_found(spark):
     assert documents(spark, ODD).select(toxicity.toxicity(F.col("text"), nothing).alias("s")).where("s > 0.01").count() == 0
 
 
+def test_toxicity_model_is_fitted_in_a_task(spark, monkeypatch):
+    def fail(texts):
+        raise AssertionError("the texts came to the driver")
+
+    monkeypatch.setattr(toxicity, "drop_copies", fail)
+    # Invented texts, an insult in every fourth.
+    docs = documents(spark, [f"word{i} river{i * 7 % 90} stone{i * 11 % 70}" + " nitwit" * (i % 4 == 0) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    clean, toxic = toxicity.score_texts(["river stone", "river nitwit"], *model)
+    assert clean < toxic
+
+
 def test_a_phrase_scores_the_same_wherever_it_stands():
     scores = np.zeros(toxicity.BUCKETS, dtype=np.float32)
     scores[toxicity.word_grams(np.array(["nitwit"], dtype="<U24"))[0]] = 10
